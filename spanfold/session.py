@@ -51,3 +51,34 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe table name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED_CONF = "spanfold.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Stages that run Python on executors (the OTLP decoder, spec checks) unpickle
+    functions from this package. When the package is not already installed on
+    the workers, a zip of it is sent with ``addPyFile``.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import importlib.util
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    out = os.path.join(tempfile.mkdtemp(prefix="spanfold-pyfiles-"), "spanfold.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in os.walk(pkg_dir):
+            if "__pycache__" in dirpath:
+                continue
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, root))
+    assert importlib.util.find_spec("spanfold") is not None
+    spark.sparkContext.addPyFile(out)
+    spark.conf.set(_SHIPPED_CONF, "true")
