@@ -53,8 +53,8 @@ def _suffix_min(keys: DataFrame, key: str, value: str, out: str) -> DataFrame:
 
 
 def closing_times(df: DataFrame, *, event_ms: str, arrival: str, window_ms: int,
-                  lateness_ms: int = DEFAULT_LATENESS_MS, closed_through_ms: Column | None = None) -> DataFrame:
-    """``(_window, closed_at)`` for every window holding rows of ``df``.
+                  lateness_ms: int = DEFAULT_LATENESS_MS, extra_windows: DataFrame | None = None) -> DataFrame:
+    """``(_window, closed_at)`` for every window holding rows of ``df`` (and ``extra_windows``).
 
     ``closed_at`` is the earliest ``arrival`` of a row with
     ``event_ms >= (k + 1) * window_ms + lateness_ms``, null while open.
@@ -62,7 +62,10 @@ def closing_times(df: DataFrame, *, event_ms: str, arrival: str, window_ms: int,
     unit = math.gcd(window_ms, lateness_ms)
     units = (df.groupBy(floor_div(event_ms, unit).alias("_u"))
              .agg(F.min(arrival).alias("_a")))
-    windows = units.select(floor_div(F.col("_u") * F.lit(unit), window_ms).alias("_window")).distinct()
+    windows = units.select(floor_div(F.col("_u") * F.lit(unit), window_ms).alias("_window"))
+    if extra_windows is not None:
+        windows = windows.unionByName(extra_windows.select(F.col("_window").cast("bigint")))
+    windows = windows.distinct()
     thresholds = windows.select(
         "_window",
         truncating_div((F.col("_window") + 1) * F.lit(window_ms) + F.lit(lateness_ms), unit).alias("_u"))

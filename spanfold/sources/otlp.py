@@ -172,26 +172,30 @@ def decode_one(payload: bytes | None):
 def _decode_batches(value_col: str, keep: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            statuses, nested = [], []
+            statuses, nested, kept_payloads = [], [], []
             for payload in batch.column(value_col).to_pylist():
                 s, rows = decode_one(payload)
                 statuses.append(s)
                 nested.append(rows)
+                kept_payloads.append(payload if s is not None else None)
             cols = [batch.column(k) for k in keep]
-            cols += [pa.array(statuses, pa.string()), pa.array(nested, RESOURCE_SPANS)]
-            yield pa.RecordBatch.from_arrays(cols, names=[*keep, "decode_error", "resource_spans"])
+            cols += [pa.array(kept_payloads, pa.binary()), pa.array(statuses, pa.string()),
+                     pa.array(nested, RESOURCE_SPANS)]
+            yield pa.RecordBatch.from_arrays(cols, names=[*keep, "payload", "decode_error", "resource_spans"])
     return run
 
 
 def decode_payloads(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Decode each payload; adds ``decode_error`` (null, ``null`` or ``undecodable``)
-    and ``resource_spans`` (null unless decoded). Works on batch and streaming input."""
+    """Decode each payload. Replaces ``value`` with ``payload`` (kept only for records
+    that failed), ``decode_error`` (null, ``null`` or ``undecodable``) and
+    ``resource_spans`` (null unless decoded). Works on batch and streaming input."""
     from spanfold.session import ship_package
 
     ship_package(df.sparkSession)
     keep = [c for c in df.columns if c != value_col]
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != value_col]
-    schema = ", ".join([*fields, "decode_error string", f"resource_spans {RESOURCE_SPANS_DDL}"])
+    schema = ", ".join([*fields, "payload binary", "decode_error string",
+                        f"resource_spans {RESOURCE_SPANS_DDL}"])
     return df.mapInArrow(_decode_batches(value_col, keep), schema)
 
 
