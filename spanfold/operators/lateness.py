@@ -38,7 +38,7 @@ BUCKET_UNITS = 1024
 DEFAULT_LATENESS_MS = 10_000
 
 
-def _suffix_min(keys: DataFrame, key: str, value: str, out: str) -> DataFrame:
+def _suffix_min(keys: DataFrame, key: str, value: str, out: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """For each distinct ``key``: the minimum ``value`` over all keys >= it."""
     b = keys.withColumn("_bucket", floor_div(key, BUCKET_UNITS))
     inside = Window.partitionBy("_bucket").orderBy(F.col(key).desc()).rowsBetween(
@@ -49,7 +49,7 @@ def _suffix_min(keys: DataFrame, key: str, value: str, out: str) -> DataFrame:
     buckets = (keys.groupBy(floor_div(key, BUCKET_UNITS).alias("_bucket")).agg(F.min(value).alias("_bm"))
                .withColumn("_after", F.min("_bm").over(later)).select("_bucket", "_after"))
     return (b.join(F.broadcast(buckets), "_bucket")
-            .select(key, F.least(F.col("_in"), F.col("_after")).alias(out)))
+            .select(key, *carry, F.least(F.col("_in"), F.col("_after")).alias(out)))
 
 
 def closing_times(df: DataFrame, *, event_ms: str, arrival: str, window_ms: int,
@@ -60,19 +60,28 @@ def closing_times(df: DataFrame, *, event_ms: str, arrival: str, window_ms: int,
     ``event_ms >= (k + 1) * window_ms + lateness_ms``, null while open.
     """
     unit = math.gcd(window_ms, lateness_ms)
-    units = (df.groupBy(floor_div(event_ms, unit).alias("_u"))
-             .agg(F.min(arrival).alias("_a")))
-    windows = units.select(floor_div(F.col("_u") * F.lit(unit), window_ms).alias("_window"))
+    arrival_type = df.schema[arrival].dataType
+
+    def threshold(window: Column) -> Column:
+        # The unit at which window k closes: ((k + 1) * W + L) / unit, exact.
+        return truncating_div((window + 1) * F.lit(window_ms) + F.lit(lateness_ms), unit)
+
+    # Each row gives its unit (with its arrival) and its window's threshold (a mark).
+    u = floor_div(event_ms, unit)
+    pairs = F.array(
+        F.struct(u.alias("_u"), F.col(arrival).alias("_a"), F.lit(0).alias("_t")),
+        F.struct(threshold(floor_div(event_ms, window_ms)).alias("_u"),
+                 F.lit(None).cast(arrival_type).alias("_a"), F.lit(1).alias("_t")))
+    entries = df.select(F.explode(pairs).alias("_e")).select("_e.*")
     if extra_windows is not None:
-        windows = windows.unionByName(extra_windows.select(F.col("_window").cast("bigint")))
-    windows = windows.distinct()
-    thresholds = windows.select(
-        "_window",
-        truncating_div((F.col("_window") + 1) * F.lit(window_ms) + F.lit(lateness_ms), unit).alias("_u"))
-    keys = (units.unionByName(thresholds.select("_u", F.lit(None).cast(units.schema["_a"].dataType).alias("_a")))
-            .groupBy("_u").agg(F.min("_a").alias("_a")))
-    suffix = _suffix_min(keys, "_u", "_a", "closed_at")
-    return thresholds.join(suffix, "_u").select("_window", "closed_at")
+        entries = entries.unionByName(extra_windows.select(
+            threshold(F.col("_window").cast("bigint")).alias("_u"), F.lit(None).cast(arrival_type).alias("_a"),
+            F.lit(1).alias("_t")))
+    keys = entries.groupBy("_u").agg(F.min("_a").alias("_a"), F.max("_t").alias("_t"))
+    suffix = _suffix_min(keys, "_u", "_a", "closed_at", carry=("_t",))
+    # Map each threshold back to its window: k = (u * unit - L) / W - 1.
+    window_of = truncating_div(F.col("_u") * F.lit(unit) - F.lit(lateness_ms), window_ms) - 1
+    return suffix.where(F.col("_t") == 1).select(window_of.alias("_window"), "closed_at")
 
 
 def apply_closing(df: DataFrame, *, event_ms: str, arrival: str, window_ms: int,

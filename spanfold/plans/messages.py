@@ -45,12 +45,20 @@ def quarantine_rows(decoded: DataFrame) -> DataFrame:
             .dropDuplicates(QUEUE_KEY))
 
 
-def record_partials(decoded: DataFrame, unit_ms: int) -> DataFrame:
+def record_partials(decoded: DataFrame, unit_ms: int, deduplicated: bool = False) -> DataFrame:
     """Per record, service and event-time unit: spans ``n``, measure sum, event-time bounds.
 
     The measure is the span record's constant count (2). Redelivered copies are
-    collapsed here, on the reduced rows.
+    collapsed here, on the reduced rows, unless the input is ``deduplicated``
+    already (as a stream is, upstream); then records sharing an append time and
+    unit are folded together directly.
     """
+    if deduplicated:
+        spans = span_rows(decoded.where(F.col("decode_error").isNull()), ["kafka_timestamp"])
+        return (spans.groupBy("kafka_timestamp", "service", floor_div("event_ms", unit_ms).alias("_unit"))
+                .agg(F.count(F.lit(1)).alias("n"), F.min("event_ms").alias("min_ms"),
+                     F.max("event_ms").alias("max_ms"))
+                .withColumn("sum_v", F.col("n") * F.lit(RECORD_COUNT)))
     ok = decoded.where(F.col("decode_error").isNull()).withColumn("_copy", F.monotonically_increasing_id())
     spans = span_rows(ok, [*QUEUE_KEY, "kafka_timestamp", "_copy"])
     per_copy = (spans.groupBy(*QUEUE_KEY, "_copy", "kafka_timestamp", "service",

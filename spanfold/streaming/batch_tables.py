@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanfold.sinks.tables import storage_order, table_location, with_day
+from spanfold.sinks.tables import order_columns, table_location, with_day
 
 BATCH = "batch_id"
 
@@ -47,11 +47,11 @@ def write_batch(df: DataFrame, name: str, batch_id: int, by_day: bool,
     root = f"{table_location(spark, name).rstrip('/')}/_batches/{batch_id}/{uuid.uuid4().hex}"
     if by_day:
         staged = with_day(df.select(*cols))
-        staged = staged.persist()
-        day_list = sorted(str(r[0]) for r in staged.select("day").distinct().collect())
-        ordered = storage_order(staged, order_by) if order_by else staged
+        # A micro-batch's rows for one day are few: one sorted file per day and batch.
+        ordered = (staged.repartition("day").sortWithinPartitions("day", *order_columns(order_by))
+                   if order_by else staged)
         ordered.select(*cols, "day").write.partitionBy("day").parquet(root)
-        staged.unpersist()
+        day_list = sorted(d.split("=", 1)[1] for d in _child_dirs(spark, root) if d.startswith("day="))
         targets = [(f"`day`='{d}', `{BATCH}`={batch_id}", f"{root}/day={d}") for d in day_list]
     else:
         df.select(*cols).write.parquet(root)
@@ -62,5 +62,14 @@ def write_batch(df: DataFrame, name: str, batch_id: int, by_day: bool,
     spark.catalog.refreshTable(name)
 
 
+def _child_dirs(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
 def new_attempt_dir(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"

@@ -83,6 +83,11 @@ class ClosedWindowRollup:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
+        if batch.isEmpty():
+            # No rows, so no new event time: state and output stay as they are.
+            batch.unpersist()
+            return
         rows = self.prepare(batch, batch_id).persist()
         w, lat = self.window_ms, self.lateness_ms
         prev = self._previous(spark, batch_id)
@@ -97,31 +102,35 @@ class ClosedWindowRollup:
 
         closes = closing_times(rows, event_ms="min_ms", arrival=self.arrival, window_ms=w,
                                lateness_ms=lat, extra_windows=open_prev)
-        keyed = rows.withColumn("_window", floor_div("min_ms", w)).join(closes, "_window", "left")
-        kept = keyed.where(F.col("closed_at").isNull() | (F.col(self.arrival) <= F.col("closed_at")))
-        if max_prev is not None:
-            kept = kept.where((F.col("_window") + 1) * F.lit(w) + F.lit(lat) > F.lit(max_prev))
-        folded = kept.groupBy(*self.dims, "_window").agg(
-            F.sum("n").alias("n"), F.sum("sum_v").alias("sum_v"),
-            F.min("min_ms").alias("min_ms"), F.max("max_ms").alias("max_ms"))
+        arrival_type = rows.schema[self.arrival].dataType
+        fresh = rows.select(*self.dims, floor_div("min_ms", w).alias("_window"), self.arrival,
+                            *PARTIAL_COLUMNS, F.lit(False).alias("_held"))
         if open_prev is not None:
-            folded = folded.unionByName(open_prev).groupBy(*self.dims, "_window").agg(
-                F.sum("n").alias("n"), F.sum("sum_v").alias("sum_v"),
-                F.min("min_ms").alias("min_ms"), F.max("max_ms").alias("max_ms"))
-        merged = folded.join(closes, "_window", "left").persist()
+            fresh = fresh.unionByName(open_prev.select(
+                *self.dims, "_window", F.lit(None).cast(arrival_type).alias(self.arrival), *PARTIAL_COLUMNS,
+                F.lit(True).alias("_held")))
+        judged = fresh.join(closes, "_window", "left")
+        on_time = F.col("closed_at").isNull() | (F.col(self.arrival) <= F.col("closed_at"))
+        if max_prev is not None:
+            on_time = on_time & ((F.col("_window") + 1) * F.lit(w) + F.lit(lat) > F.lit(max_prev))
+        merged = (judged.where(F.col("_held") | on_time).groupBy(*self.dims, "_window")
+                  .agg(F.sum("n").alias("n"), F.sum("sum_v").alias("sum_v"), F.min("min_ms").alias("min_ms"),
+                       F.max("max_ms").alias("max_ms"), F.min("closed_at").alias("closed_at"))
+                  .persist())
 
         self.emit(merged.where(F.col("closed_at").isNotNull()).drop("closed_at"), batch_id)
 
-        batch_max = rows.agg(F.max("max_ms")).first()[0]
-        maxes = [m for m in (max_prev, batch_max) if m is not None]
-        max_new = max(maxes) if maxes else None
+        # The largest event time so far is computed inside the state write.
+        batch_max = rows.agg(F.max("max_ms").alias("_m"))
+        meta = batch_max.select(F.lit("meta").alias("_kind"),
+                                F.greatest(F.col("_m"), F.lit(max_prev).cast("bigint")).alias("max_ms"))
         still_open = merged.where(F.col("closed_at").isNull()).drop("closed_at").withColumn("_kind", F.lit("open"))
-        meta_row = spark.createDataFrame([("meta", max_new)], "_kind string, max_ms bigint")
-        state = still_open.unionByName(meta_row, allowMissingColumns=True)
+        state = still_open.unionByName(meta, allowMissingColumns=True)
         from spanfold.streaming.batch_tables import new_attempt_dir
 
         state.write.parquet(new_attempt_dir(self.state_dir, batch_id))
         merged.unpersist()
         rows.unpersist()
+        batch.unpersist()
         if prev is not None:
             prev.unpersist()

@@ -48,13 +48,18 @@ class SpanRollupStream:
 
     def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
         decoded = decode_queue(batch).persist()
+        self._decoded = decoded
         write_batch(quarantine_rows(decoded), self.quarantine_table, batch_id, by_day=False)
         unit = math.gcd(SHIPPED_WINDOW_MS, LATENESS_MS)
-        parts = record_partials(decoded, unit)
+        parts = record_partials(decoded, unit, deduplicated=True)
         return parts.select("service", "kafka_timestamp", "n", "sum_v", "min_ms", "max_ms")
 
     def _emit(self, closed: DataFrame, batch_id: int) -> None:
         write_batch(shipped_series(closed), self.table, batch_id, by_day=True, order_by=SHIPPED_ORDER)
+        decoded = getattr(self, "_decoded", None)
+        if decoded is not None:
+            decoded.unpersist()
+            self._decoded = None
         if self.as_of is not None and self.ttl_days is not None:
             from spanfold.sinks.tables import expire
 
