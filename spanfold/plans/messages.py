@@ -141,8 +141,12 @@ def closed_window_series(spark: SparkSession, records: DataFrame) -> DataFrame:
     """
     from spanfold.operators.lateness import apply_closing
 
+    from spanfold.session import checkpoint_dir
+
     unit = math.gcd(SHIPPED_WINDOW_MS, LATENESS_MS)
-    parts = record_partials(decode_queue(records), unit)
+    checkpoint_dir(spark)
+    # The partials feed both the close times and the row join: decode once, keep the small rows.
+    parts = record_partials(decode_queue(records), unit).checkpoint(eager=True)
     judged = apply_closing(parts, event_ms="min_ms", arrival="kafka_timestamp", window_ms=SHIPPED_WINDOW_MS,
                            lateness_ms=LATENESS_MS)
     kept = judged.where(~F.col("late") & F.col("closed_at").isNotNull())

@@ -114,7 +114,11 @@ def multi_spec_rollup(specs: DataFrame, spans: DataFrame, out_dir: str) -> DataF
     if not runnable:
         return empty
     unit_ms = reduce(math.gcd, [s.window_seconds * 1000 for _, s in runnable])
-    units = base_units(spans, unit_ms)
+    # Every spec reads the same pre-aggregate; store it once instead of rescanning the spans.
+    from spanfold.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    units = base_units(spans, unit_ms).checkpoint(eager=True)
     paths = []
     for spec_id, spec in runnable:
         path = f"{out_dir}/spec_id={spec_id}"

@@ -59,8 +59,9 @@ class ClosedWindowRollup:
     ``prepare`` turns a micro-batch into partial rows with ``dims``,
     ``arrival``, ``n``, ``sum_v``, ``min_ms`` and ``max_ms``; every row of a
     partial must lie in one event-time unit (``gcd(window, lateness)``).
-    ``emit`` receives the closed windows (``dims``, ``_window`` and the
-    partial columns) with the batch id and must be idempotent per batch id.
+    ``emit`` receives the closed windows (``dims``, ``_window``, the partial
+    columns and ``closed_at``, the arrival that closed the window) with the
+    batch id and must be idempotent per batch id.
     """
 
     def __init__(self, *, state_dir: str, window_ms: int, dims: Sequence[str], arrival: str,
@@ -118,7 +119,7 @@ class ClosedWindowRollup:
                        F.max("max_ms").alias("max_ms"), F.min("closed_at").alias("closed_at"))
                   .persist())
 
-        self.emit(merged.where(F.col("closed_at").isNotNull()).drop("closed_at"), batch_id)
+        self.emit(merged.where(F.col("closed_at").isNotNull()), batch_id)
 
         # The largest event time so far is computed inside the state write.
         batch_max = rows.agg(F.max("max_ms").alias("_m"))

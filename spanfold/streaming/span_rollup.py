@@ -123,3 +123,38 @@ def span_events_stream_rollup(spark: SparkSession, stream: DataFrame, *, checkpo
                                  lateness_ms=LATENESS_MS)
     return (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
+
+
+def span_events_window_closes(spark: SparkSession, stream: DataFrame, *, checkpoint: str, table: str,
+                              table_location: str, window_seconds: int = 5) -> StreamingQuery:
+    """Flat spans as a stream -> each per-service window once, when it closes.
+
+    Emits ``service, window_start, spans, closed_at`` in append mode; a window's
+    state is dropped as soon as it is emitted.
+    """
+    from spanfold.functions.time import event_ms, ms_to_timestamp
+    from spanfold.plans.span_table import service_of
+
+    w = window_seconds * 1000
+
+    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+        ms = event_ms("start_time_unix_nano")
+        rows = batch.select(service_of().alias("service"), ms.alias("event_ms"), "ingested_at")
+        return (rows.groupBy("service", "ingested_at", F.col("event_ms").alias("min_ms"))
+                .agg(F.count(F.lit(1)).alias("n"))
+                .select("service", "ingested_at", "n", F.lit(0).cast("bigint").alias("sum_v"), "min_ms",
+                        F.col("min_ms").alias("max_ms")))
+
+    def emit(closed: DataFrame, batch_id: int) -> None:
+        out = closed.select("service", ms_to_timestamp(F.col("_window") * F.lit(w)).alias("window_start"),
+                            F.col("n").alias("spans"), "closed_at")
+        write_batch(out, table, batch_id, by_day=False)
+
+    columns = (("service", "string"), ("window_start", "timestamp"), ("spans", "bigint"),
+               ("closed_at", "timestamp"))
+    ensure_batch_table(spark, table, table_location, columns, by_day=False)
+    handler = ClosedWindowRollup(state_dir=f"{checkpoint.rstrip('/')}/window_state", window_ms=w,
+                                 dims=["service"], arrival="ingested_at", prepare=prepare, emit=emit,
+                                 lateness_ms=LATENESS_MS)
+    return (stream.writeStream.outputMode("append").foreachBatch(handler)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
