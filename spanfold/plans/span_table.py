@@ -197,8 +197,15 @@ def multi_dimension_rollup_job(spark: SparkSession, tables_dir: str) -> DataFram
     return out.select("timestamp", "service", "span_name", "status_code", "spans")
 
 
-def event_table_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payload bytes per service and minute, the measure read strictly by path."""
+def event_table_rollup_job(spark: SparkSession, tables_dir: str, reject_dir: str | None = None) -> DataFrame:
+    """Payload bytes per service and minute, the measure read strictly by path.
+
+    The spans left out are written, with the reason, to a reject report.
+    """
+    from spanfold.session import work_dir
+
+    report = reject_dir or f"{work_dir(spark, 'event-table')}/rejects"
+    event_table_rejects(spark, tables_dir).write.mode("errorifexists").parquet(report)
     df = _measured(spark, tables_dir, PAYLOAD_BYTES_PATH)
     out = window_rollup(df, event_ms="event_ms", window_seconds=60, dims=["service"],
                         measure="v", method="sum", value_name="bytes")

@@ -119,13 +119,12 @@ def multi_spec_rollup(specs: DataFrame, spans: DataFrame, out_dir: str) -> DataF
 
     checkpoint_dir(spark)
     units = base_units(spans, unit_ms).checkpoint(eager=True)
-    paths = []
-    for spec_id, spec in runnable:
-        path = f"{out_dir}/spec_id={spec_id}"
-        spec_series(units, spec_id, spec, unit_ms).drop("spec_id").write.mode("errorifexists").parquet(path)
-        paths.append(path)
-    return spark.read.option("basePath", out_dir).parquet(*paths).select(
-        F.col("spec_id").cast("bigint"), "timestamp", "dims", "value")
+    series = [spec_series(units, spec_id, spec, unit_ms) for spec_id, spec in runnable]
+    union = reduce(DataFrame.unionByName, series)
+    # One job writes every spec's series, each into its own table folder spec_id=<id>.
+    target = f"{out_dir.rstrip('/')}/series"
+    union.write.mode("errorifexists").partitionBy("spec_id").parquet(target)
+    return spark.read.parquet(target).select(F.col("spec_id").cast("bigint"), "timestamp", "dims", "value")
 
 
 def multi_spec_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
