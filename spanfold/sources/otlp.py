@@ -191,7 +191,14 @@ def decode_payloads(df: DataFrame, value_col: str = "value") -> DataFrame:
     ``resource_spans`` (null unless decoded). Works on batch and streaming input."""
     from spanfold.session import ship_package
 
-    ship_package(df.sparkSession)
+    spark = df.sparkSession
+    ship_package(spark)
+    if not df.isStreaming:
+        # Decoding is CPU-bound: a queue held in few files still uses every core.
+        # Large inputs already arrive in many partitions and are not reshuffled.
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
     keep = [c for c in df.columns if c != value_col]
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != value_col]
     schema = ", ".join([*fields, "payload binary", "decode_error string",
