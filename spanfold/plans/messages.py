@@ -123,7 +123,7 @@ def span_rollup_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return span_rollup_backfill(spark, read_table(spark, tables_dir, "span_messages"), name)
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------
+# --- expected results as DuckDB SQL over the same tables --------------------
 # Payload decoding has no SQL form; the quarantine check lists the null records
 # only, so tests compare it on the subset DuckDB can state.
 

@@ -239,7 +239,7 @@ def events_rate_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("timestamp", "service", "count")
 
 
-# --- reference SQL (DuckDB) for the jobs above ------------------------------
+# --- expected results as DuckDB SQL over the same tables --------------------
 
 _SPANS_SQL = """
   SELECT *, start_time_unix_nano // 1000000 AS ms,

@@ -101,7 +101,7 @@ def log_lines_job(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return spark.read.text(path + "/lines").select(F.col("value").alias("line"))
 
 
-# --- reference SQL (DuckDB) for the jobs above ------------------------------
+# --- expected results as DuckDB SQL over the same tables --------------------
 
 _RESOURCES_SQL = """
   SELECT batch_id, received_at, rs, ri - 1 AS resource_index,
