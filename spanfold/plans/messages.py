@@ -19,11 +19,15 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanfold.functions.time import floor_div, truncating_div, wall_clock
-from spanfold.operators.flatten import RECORD_COUNT, span_rows
+from spanfold.functions.time import floor_div, wall_clock
+from spanfold.operators.flatten import span_rows
+from spanfold.operators.partials import identical_copies, merged_partials, method_value, partial_aggregates
+from spanfold.operators.spec_rollup import dimension_names, record_measure, record_text
 from spanfold.session import read_table, unique_name, work_dir
 from spanfold.sinks import tables
+from spanfold.sinks.conform import conform
 from spanfold.sources.otlp import decode_payloads
+from spanfold.spec import RollupSpec, shipped_spec
 
 QUEUE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 QUARANTINE_COLUMNS = (("topic", "string"), ("kafka_partition", "int"), ("kafka_offset", "bigint"),
@@ -45,36 +49,63 @@ def quarantine_rows(decoded: DataFrame) -> DataFrame:
             .dropDuplicates(QUEUE_KEY))
 
 
-def record_partials(decoded: DataFrame, unit_ms: int, deduplicated: bool = False) -> DataFrame:
-    """Per record, service and event-time unit: spans ``n``, measure sum, event-time bounds.
+def span_values(spans: DataFrame, spec: RollupSpec, strict: bool = True) -> DataFrame:
+    """Add the spec's dimension texts (``dim0``...) and measure ``_m`` to span rows.
 
-    The measure is the span record's constant count (2). Redelivered copies are
-    collapsed here, on the reduced rows, unless the input is ``deduplicated``
-    already (as a stream is, upstream); then records sharing an append time and
-    unit are folded together directly.
+    With ``strict`` a span whose path cannot be read fails the job.
     """
+    service = F.col("service")
+    dims = dimension_names(spec)
+    cols = [record_text(f.path, service).alias(n) for f, n in zip(spec.dimensions, dims)]
+    out = spans.select("*", *cols, record_measure(spec.measure.path, service).alias("_m"))
+    if strict:
+        bad = F.col("_m").isNull()
+        for n in dims:
+            bad = bad | F.col(n).isNull()
+        out = out.withColumn("_m", F.when(~bad, F.col("_m")).otherwise(
+            F.raise_error(F.lit("a spec path cannot be read from a span record"))))
+    return out
+
+
+def record_partials(decoded: DataFrame, unit_ms: int, spec: RollupSpec | None = None,
+                    deduplicated: bool = False) -> DataFrame:
+    """Partial rows per record, spec dimensions and event-time unit.
+
+    Spans are reduced inside each record before anything moves. Redelivered
+    copies of a record give identical partial rows and are collapsed on them,
+    unless the input is ``deduplicated`` already (as a stream is, upstream);
+    then records sharing an append time, dimensions and unit fold together.
+    ``first`` follows (append time, partition, offset, resource, scope, span).
+    """
+    spec = spec or shipped_spec()
+    dims = dimension_names(spec)
+    ok = decoded.where(F.col("decode_error").isNull())
+    if not deduplicated:
+        ok = ok.withColumn("_copy", F.monotonically_increasing_id())
+    keep = [*QUEUE_KEY, "kafka_timestamp"] + ([] if deduplicated else ["_copy"])
+    spans = span_values(span_rows(ok, keep), spec)
+    order = F.struct("kafka_timestamp", "kafka_partition", "kafka_offset", "resource_index", "scope_index",
+                     "span_index")
+    unit = floor_div("event_ms", unit_ms).alias("_unit")
+    aggs = partial_aggregates(F.col("_m"), order, F.col("event_ms"))
     if deduplicated:
-        spans = span_rows(decoded.where(F.col("decode_error").isNull()), ["kafka_timestamp"])
-        return (spans.groupBy("kafka_timestamp", "service", floor_div("event_ms", unit_ms).alias("_unit"))
-                .agg(F.count(F.lit(1)).alias("n"), F.min("event_ms").alias("min_ms"),
-                     F.max("event_ms").alias("max_ms"))
-                .withColumn("sum_v", F.col("n") * F.lit(RECORD_COUNT)))
-    ok = decoded.where(F.col("decode_error").isNull()).withColumn("_copy", F.monotonically_increasing_id())
-    spans = span_rows(ok, [*QUEUE_KEY, "kafka_timestamp", "_copy"])
-    per_copy = (spans.groupBy(*QUEUE_KEY, "_copy", "kafka_timestamp", "service",
-                              floor_div("event_ms", unit_ms).alias("_unit"))
-                .agg(F.count(F.lit(1)).alias("n"), F.min("event_ms").alias("min_ms"),
-                     F.max("event_ms").alias("max_ms")))
-    return (per_copy.groupBy(*QUEUE_KEY, "service", "_unit")
-            .agg(F.max("n").alias("n"), F.min("min_ms").alias("min_ms"), F.max("max_ms").alias("max_ms"),
-                 F.min("kafka_timestamp").alias("kafka_timestamp"))
-            .withColumn("sum_v", F.col("n") * F.lit(RECORD_COUNT)))
-
-
-def shipped_series(windows: DataFrame, window_ms: int = SHIPPED_WINDOW_MS) -> DataFrame:
-    """Finish per-(service, window) partials as the shipped series: (2 x spans) div 5."""
-    return windows.select(wall_clock("min_ms").alias("timestamp"), "service",
-                          truncating_div("sum_v", window_ms // 1000).cast("bigint").alias("count"))
+        return spans.groupBy("kafka_timestamp", *dims, unit).agg(*aggs)
+    per_copy = spans.groupBy(*QUEUE_KEY, "_copy", "kafka_timestamp", *dims, unit).agg(*aggs)
+    return (per_copy.groupBy(*QUEUE_KEY, "kafka_timestamp", *dims, "_unit").agg(*identical_copies()))
+
+
+def spec_series(windows: DataFrame, spec: RollupSpec | None = None) -> DataFrame:
+    """Finish folded per-(dimensions, window) partials as the spec's declared columns."""
+    spec = spec or shipped_spec()
+    dims = dimension_names(spec)
+    out = windows.select(wall_clock("min_ms").alias("timestamp"), *dims,
+                         method_value(spec.method, spec.window_seconds).alias("value"))
+    return conform(out, spec)
+
+
+def result_columns(spec: RollupSpec | None = None) -> tuple[tuple[str, str], ...]:
+    spec = spec or shipped_spec()
+    return tuple((d.name, d.spark_type) for d in spec.db_fields)
 
 
 def decode_quarantine(spark: SparkSession, records: DataFrame, name: str | None = None) -> DataFrame:
@@ -94,26 +125,27 @@ def decode_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def span_rollup_backfill(spark: SparkSession, records: DataFrame, table: str,
-                         quarantine_table: str | None = None) -> DataFrame:
-    """The shipped series from all records in one batch, every span counted however late.
+                         quarantine_table: str | None = None, spec: RollupSpec | None = None) -> DataFrame:
+    """The spec's series from all records in one batch, every span counted however late.
 
     Undecodable records go to the quarantine table; results are appended to the
     day-partitioned result table ``table``.
     """
+    spec = spec or shipped_spec()
     decoded = decode_queue(records).persist()
-    decode_quarantine_rows = quarantine_rows(decoded)
     q = quarantine_table or unique_name("quarantine")
     location = work_dir(spark, "quarantine")
     cols = ", ".join(f"`{n}` {t}" for n, t in QUARANTINE_COLUMNS)
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{q}` ({cols}) USING parquet LOCATION '{location}'")
-    decode_quarantine_rows.select(*[n for n, _ in QUARANTINE_COLUMNS]).write.insertInto(q)
-    unit = math.gcd(SHIPPED_WINDOW_MS, LATENESS_MS)
-    parts = record_partials(decoded, unit)
-    windows = (parts.groupBy("service", floor_div("min_ms", SHIPPED_WINDOW_MS).alias("_window"))
-               .agg(F.sum("sum_v").alias("sum_v"), F.min("min_ms").alias("min_ms")))
-    tables.append(shipped_series(windows), table)
+    quarantine_rows(decoded).select(*[n for n, _ in QUARANTINE_COLUMNS]).write.insertInto(q)
+    w = spec.window_seconds * 1000
+    parts = record_partials(decoded, math.gcd(w, LATENESS_MS), spec)
+    dims = dimension_names(spec)
+    windows = parts.groupBy(*dims, floor_div("min_ms", w).alias("_window")).agg(*merged_partials())
+    tables.append(spec_series(windows, spec), table, spec.order_by or tables.SHIPPED_ORDER,
+                  time_col=spec.db_fields[0].name)
     decoded.unpersist()
-    return spark.table(table).select("timestamp", "service", "count")
+    return spark.table(table).select(*[n for n, _ in result_columns(spec)])
 
 
 def span_rollup_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,26 +164,26 @@ SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_timestamp, value AS
 FROM span_messages WHERE value IS NULL"""
 
 
-def closed_window_series(spark: SparkSession, records: DataFrame) -> DataFrame:
-    """The shipped series with the lateness rule, over records in append-time order.
+def closed_window_series(spark: SparkSession, records: DataFrame, spec: RollupSpec | None = None) -> DataFrame:
+    """The spec's series with the lateness rule, over records in append-time order.
 
     The batch form of the streaming job: a span is dropped when a span appended
     strictly earlier reached its window end plus ten seconds, and only windows
     that close within the records are returned.
     """
     from spanfold.operators.lateness import apply_closing
-
     from spanfold.session import checkpoint_dir
 
-    unit = math.gcd(SHIPPED_WINDOW_MS, LATENESS_MS)
+    spec = spec or shipped_spec()
+    w = spec.window_seconds * 1000
     checkpoint_dir(spark)
     # The partials feed both the close times and the row join: decode once, keep the small rows.
-    parts = record_partials(decode_queue(records), unit).checkpoint(eager=True)
-    judged = apply_closing(parts, event_ms="min_ms", arrival="kafka_timestamp", window_ms=SHIPPED_WINDOW_MS,
+    parts = record_partials(decode_queue(records), math.gcd(w, LATENESS_MS), spec).checkpoint(eager=True)
+    judged = apply_closing(parts, event_ms="min_ms", arrival="kafka_timestamp", window_ms=w,
                            lateness_ms=LATENESS_MS)
     kept = judged.where(~F.col("late") & F.col("closed_at").isNotNull())
-    windows = kept.groupBy("service", "_window").agg(F.sum("sum_v").alias("sum_v"), F.min("min_ms").alias("min_ms"))
-    return shipped_series(windows)
+    windows = kept.groupBy(*dimension_names(spec), "_window").agg(*merged_partials())
+    return spec_series(windows, spec)
 
 
 def closed_window_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,15 +33,19 @@ class TableMismatch(RuntimeError):
     """An existing table whose columns differ from the declared ones."""
 
 
-def order_columns(order_by: Sequence[str]) -> list[Column]:
-    """Sort columns for an ``orderBy`` list: ``col`` ascending, ``-toUnixTimestamp(col)`` descending."""
+def order_columns(order_by: Sequence[str], available: Sequence[str] | None = None) -> list[Column]:
+    """Sort columns for an ``orderBy`` list: ``col`` ascending, ``-toUnixTimestamp(col)`` descending.
+
+    Entries naming a column not in ``available`` are skipped.
+    """
     cols = []
     for entry in order_by:
         e = entry.strip()
-        if e.startswith("-toUnixTimestamp(") and e.endswith(")"):
-            cols.append(F.col(e[len("-toUnixTimestamp("):-1].strip()).desc())
-        else:
-            cols.append(F.col(e).asc())
+        descending = e.startswith("-toUnixTimestamp(") and e.endswith(")")
+        name = e[len("-toUnixTimestamp("):-1].strip() if descending else e
+        if available is not None and name not in available:
+            continue
+        cols.append(F.col(name).desc() if descending else F.col(name).asc())
     return cols
 
 
@@ -57,7 +61,7 @@ def storage_order(df: DataFrame, order_by: Sequence[str] = SHIPPED_ORDER,
     Each write task then holds one contiguous slice of the order, so a day's
     files, taken in part-number order, are sorted as a whole.
     """
-    keys = [F.col(DAY).asc(), *order_columns(order_by)]
+    keys = [F.col(DAY).asc(), *order_columns(order_by, df.columns)]
     ranged = (df.repartitionByRange(num_partitions, *keys) if num_partitions
               else df.repartitionByRange(*keys))
     return ranged.sortWithinPartitions(*keys)
@@ -102,11 +106,12 @@ def _existing_schema(spark: SparkSession, location: str):
         return None
 
 
-def append(df: DataFrame, name: str, order_by: Sequence[str] = SHIPPED_ORDER) -> None:
+def append(df: DataFrame, name: str, order_by: Sequence[str] = SHIPPED_ORDER,
+           time_col: str = "timestamp") -> None:
     """Append result rows to the table, each day's files in storage order."""
     spark = df.sparkSession
     cols = [f.name for f in spark.table(name).schema.fields]
-    storage_order(with_day(df), order_by).select(*cols).write.insertInto(name)
+    storage_order(with_day(df, time_col), order_by).select(*cols).write.insertInto(name)
 
 
 def days(spark: SparkSession, name: str) -> list[str]:

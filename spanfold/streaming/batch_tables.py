@@ -40,15 +40,15 @@ def ensure_batch_table(spark: SparkSession, name: str, location: str,
 
 
 def write_batch(df: DataFrame, name: str, batch_id: int, by_day: bool,
-                order_by: Sequence[str] | None = None) -> None:
+                order_by: Sequence[str] | None = None, time_col: str = "timestamp") -> None:
     """Store one micro-batch's rows under ``batch_id``; safe to repeat for the same batch."""
     spark = df.sparkSession
     cols = [f.name for f in spark.table(name).schema.fields if f.name not in ("day", BATCH)]
     root = f"{table_location(spark, name).rstrip('/')}/_batches/{batch_id}/{uuid.uuid4().hex}"
     if by_day:
-        staged = with_day(df.select(*cols))
+        staged = with_day(df.select(*cols), time_col)
         # A micro-batch's rows for one day are few: one sorted file per day and batch.
-        ordered = (staged.repartition("day").sortWithinPartitions("day", *order_columns(order_by))
+        ordered = (staged.repartition("day").sortWithinPartitions("day", *order_columns(order_by, cols))
                    if order_by else staged)
         ordered.select(*cols, "day").write.partitionBy("day").parquet(root)
         day_list = sorted(d.split("=", 1)[1] for d in _child_dirs(spark, root) if d.startswith("day="))

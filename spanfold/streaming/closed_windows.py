@@ -14,9 +14,9 @@ micro-batch it:
 State lives under the checkpoint folder, one folder per batch and attempt,
 written after the batch's output. Spark replays an uncommitted batch with the
 same data; the replay reads the previous batch's state and rewrites the same
-output, so results are exactly once. Partial rows carry ``n`` (rows),
-``sum_v`` (measure sum), ``min_ms`` and ``max_ms`` so that any input can be
-pre-aggregated before the handler sees it.
+output, so results are exactly once. Partial rows carry the columns of
+``spanfold.operators.partials`` so that any input can be pre-aggregated before
+the handler sees it and any spec method can be finished from them.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from spanfold.functions.time import floor_div
 from spanfold.operators.lateness import DEFAULT_LATENESS_MS, closing_times
+from spanfold.operators.partials import PARTIAL_COLUMNS, merged_partials
 
-PARTIAL_COLUMNS = ("n", "sum_v", "min_ms", "max_ms")
 
 
 def _list_completed(spark: SparkSession, base: str) -> dict[int, str]:
@@ -57,8 +57,8 @@ class ClosedWindowRollup:
     """``foreachBatch`` handler emitting each (dimensions, window) once, when it closes.
 
     ``prepare`` turns a micro-batch into partial rows with ``dims``,
-    ``arrival``, ``n``, ``sum_v``, ``min_ms`` and ``max_ms``; every row of a
-    partial must lie in one event-time unit (``gcd(window, lateness)``).
+    ``arrival`` and the partial columns; every row of a partial must lie in
+    one event-time unit (``gcd(window, lateness)``) and share one arrival.
     ``emit`` receives the closed windows (``dims``, ``_window``, the partial
     columns and ``closed_at``, the arrival that closed the window) with the
     batch id and must be idempotent per batch id.
@@ -115,8 +115,7 @@ class ClosedWindowRollup:
         if max_prev is not None:
             on_time = on_time & ((F.col("_window") + 1) * F.lit(w) + F.lit(lat) > F.lit(max_prev))
         merged = (judged.where(F.col("_held") | on_time).groupBy(*self.dims, "_window")
-                  .agg(F.sum("n").alias("n"), F.sum("sum_v").alias("sum_v"), F.min("min_ms").alias("min_ms"),
-                       F.max("max_ms").alias("max_ms"), F.min("closed_at").alias("closed_at"))
+                  .agg(*merged_partials(), F.min("closed_at").alias("closed_at"))
                   .persist())
 
         self.emit(merged.where(F.col("closed_at").isNotNull()), batch_id)

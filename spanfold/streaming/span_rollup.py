@@ -18,16 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spanfold.operators.spec_rollup import dimension_names
 from spanfold.plans.messages import (
     LATENESS_MS,
     QUARANTINE_COLUMNS,
-    SHIPPED_WINDOW_MS,
     decode_queue,
     quarantine_rows,
     record_partials,
-    shipped_series,
+    result_columns,
+    spec_series,
 )
-from spanfold.sinks.tables import RESULT_COLUMNS, SHIPPED_ORDER
+from spanfold.sinks.tables import SHIPPED_ORDER
+from spanfold.spec import RollupSpec, shipped_spec
 from spanfold.streaming.batch_tables import ensure_batch_table, write_batch
 from spanfold.streaming.closed_windows import ClosedWindowRollup
 from spanfold.streaming.queue import deduplicated
@@ -44,36 +46,41 @@ class SpanRollupStream:
     quarantine_table: str
     quarantine_location: str
     as_of: str | None = None
-    ttl_days: int | None = 7
+    spec: RollupSpec | None = None
+
+    def _spec(self) -> RollupSpec:
+        return self.spec or shipped_spec()
 
     def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
         decoded = decode_queue(batch).persist()
         self._decoded = decoded
         write_batch(quarantine_rows(decoded), self.quarantine_table, batch_id, by_day=False)
-        unit = math.gcd(SHIPPED_WINDOW_MS, LATENESS_MS)
-        parts = record_partials(decoded, unit, deduplicated=True)
-        return parts.select("service", "kafka_timestamp", "n", "sum_v", "min_ms", "max_ms")
+        unit = math.gcd(self._spec().window_seconds * 1000, LATENESS_MS)
+        return record_partials(decoded, unit, self._spec(), deduplicated=True)
 
     def _emit(self, closed: DataFrame, batch_id: int) -> None:
-        write_batch(shipped_series(closed), self.table, batch_id, by_day=True, order_by=SHIPPED_ORDER)
+        spec = self._spec()
+        write_batch(spec_series(closed, spec), self.table, batch_id, by_day=True,
+                    order_by=spec.order_by or SHIPPED_ORDER, time_col=spec.db_fields[0].name)
         decoded = getattr(self, "_decoded", None)
         if decoded is not None:
             decoded.unpersist()
             self._decoded = None
-        if self.as_of is not None and self.ttl_days is not None:
+        if self.as_of is not None and spec.ttl_days is not None:
             from spanfold.sinks.tables import expire
 
-            expire(self.spark, self.table, self.as_of, self.ttl_days)
+            expire(self.spark, self.table, self.as_of, spec.ttl_days)
 
     def handler(self) -> ClosedWindowRollup:
+        spec = self._spec()
         return ClosedWindowRollup(
-            state_dir=f"{self.checkpoint.rstrip('/')}/window_state", window_ms=SHIPPED_WINDOW_MS,
-            dims=["service"], arrival="kafka_timestamp", prepare=self._prepare, emit=self._emit,
+            state_dir=f"{self.checkpoint.rstrip('/')}/window_state", window_ms=spec.window_seconds * 1000,
+            dims=dimension_names(spec), arrival="kafka_timestamp", prepare=self._prepare, emit=self._emit,
             lateness_ms=LATENESS_MS)
 
     def start(self, queue: DataFrame, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
-        ensure_batch_table(self.spark, self.table, self.table_location, RESULT_COLUMNS, by_day=True)
+        ensure_batch_table(self.spark, self.table, self.table_location, result_columns(self._spec()), by_day=True)
         ensure_batch_table(self.spark, self.quarantine_table, self.quarantine_location,
                            QUARANTINE_COLUMNS, by_day=False)
         writer = (deduplicated(queue).writeStream.foreachBatch(self.handler())
@@ -83,7 +90,7 @@ class SpanRollupStream:
         return writer.start()
 
     def results(self) -> DataFrame:
-        return self.spark.table(self.table).select("timestamp", "service", "count")
+        return self.spark.table(self.table).select(*[n for n, _ in result_columns(self._spec())])
 
     def quarantine(self) -> DataFrame:
         return self.spark.table(self.quarantine_table).select(*[n for n, _ in QUARANTINE_COLUMNS])
@@ -99,7 +106,8 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 def span_events_stream_rollup(spark: SparkSession, stream: DataFrame, *, checkpoint: str, table: str,
                               table_location: str, window_seconds: int = 60) -> StreamingQuery:
     """Flat spans as a stream -> payload bytes per service and closed minute window."""
-    from spanfold.functions.time import event_ms, wall_clock
+    from spanfold.functions.time import event_ms, floor_div, wall_clock
+    from spanfold.operators.partials import partial_aggregates
     from spanfold.plans.span_table import PAYLOAD_BYTES_PATH, measure_column, service_of
 
     w = window_seconds * 1000
@@ -107,10 +115,10 @@ def span_events_stream_rollup(spark: SparkSession, stream: DataFrame, *, checkpo
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         ms = event_ms("start_time_unix_nano")
         v = measure_column("attributes", PAYLOAD_BYTES_PATH)
-        return (batch.select(service_of().alias("service"), ms.alias("event_ms"), "ingested_at", v.alias("v"))
-                .where(F.col("v").isNotNull())
-                .select("service", "ingested_at", F.lit(1).cast("bigint").alias("n"), F.col("v").alias("sum_v"),
-                        F.col("event_ms").alias("min_ms"), F.col("event_ms").alias("max_ms")))
+        rows = (batch.select(service_of().alias("service"), ms.alias("event_ms"), "ingested_at", v.alias("v"))
+                .where(F.col("v").isNotNull()))
+        return (rows.groupBy("service", "ingested_at", floor_div("event_ms", math.gcd(w, LATENESS_MS)).alias("_unit"))
+                .agg(*partial_aggregates(F.col("v"), F.col("ingested_at"), F.col("event_ms"))))
 
     def emit(closed: DataFrame, batch_id: int) -> None:
         out = closed.select(wall_clock("min_ms").alias("timestamp"), "service", F.col("sum_v").alias("bytes"))
@@ -132,7 +140,8 @@ def span_events_window_closes(spark: SparkSession, stream: DataFrame, *, checkpo
     Emits ``service, window_start, spans, closed_at`` in append mode; a window's
     state is dropped as soon as it is emitted.
     """
-    from spanfold.functions.time import event_ms, ms_to_timestamp
+    from spanfold.functions.time import event_ms, floor_div, ms_to_timestamp
+    from spanfold.operators.partials import partial_aggregates
     from spanfold.plans.span_table import service_of
 
     w = window_seconds * 1000
@@ -140,10 +149,8 @@ def span_events_window_closes(spark: SparkSession, stream: DataFrame, *, checkpo
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         ms = event_ms("start_time_unix_nano")
         rows = batch.select(service_of().alias("service"), ms.alias("event_ms"), "ingested_at")
-        return (rows.groupBy("service", "ingested_at", F.col("event_ms").alias("min_ms"))
-                .agg(F.count(F.lit(1)).alias("n"))
-                .select("service", "ingested_at", "n", F.lit(0).cast("bigint").alias("sum_v"), "min_ms",
-                        F.col("min_ms").alias("max_ms")))
+        return (rows.groupBy("service", "ingested_at", floor_div("event_ms", math.gcd(w, LATENESS_MS)).alias("_unit"))
+                .agg(*partial_aggregates(F.lit(1).cast("bigint"), F.col("ingested_at"), F.col("event_ms"))))
 
     def emit(closed: DataFrame, batch_id: int) -> None:
         out = closed.select("service", ms_to_timestamp(F.col("_window") * F.lit(w)).alias("window_start"),

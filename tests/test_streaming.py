@@ -105,3 +105,27 @@ def test_latest_offsets_skip_existing_records(spark):
     # Without step 0, window 0-5 holds 4 spans and closes at step 2; 10-15 has no spans.
     assert results(job) == {("k", "2024-01-01 08:00:02", 1), ("k", "2024-01-01 08:00:15", 3)}
     assert os.path.isdir(f"{base}/ckpt/start_offsets")
+
+
+@pytest.mark.parametrize("method,path", [("sum", ""), ("first", "$.count"), ("max", "")])
+def test_any_spec_streams_as_its_batch_form(spark, method, path):
+    from spanfold.plans.messages import closed_window_series
+    from spanfold.spec import parse_spec
+    from tests.compare import spark_rows
+
+    spec = parse_spec({
+        "fields": [{"path": path, "alias": "v", "type": "aggregating", "aggregateMethod": method}],
+        "dbFields": [{"field": "ts", "type": "DateTime"}, {"field": "v", "type": "Int64"}],
+        "windowSeconds": 10, "db": {"orderBy": ["-toUnixTimestamp(ts)"]}})
+    base = tempfile.mkdtemp(prefix="stream-")
+    off = 0
+    for step in range(6):
+        off = write_step(spark, f"{base}/queue", step, off)
+    job = SpanRollupStream(spark=spark, checkpoint=f"{base}/ckpt", table=unique_name("t"),
+                           table_location=f"{base}/table", quarantine_table=unique_name("q"),
+                           quarantine_location=f"{base}/quarantine", spec=spec)
+    run(spark, job, base)
+    records = spark.read.parquet(f"{base}/queue/*/*.parquet")
+    want = spark_rows(closed_window_series(spark, records, spec))
+    assert sum(want.values()) > 0
+    assert spark_rows(job.results()) == want
