@@ -48,6 +48,13 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe table name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -100,6 +100,10 @@ def ensure_table(spark: SparkSession, name: str, location: str,
 
 
 def _existing_schema(spark: SparkSession, location: str):
+    from spanfold.session import path_exists
+
+    if not path_exists(spark, location):
+        return None
     try:
         return spark.read.parquet(location).schema
     except Exception:

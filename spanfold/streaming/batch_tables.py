@@ -33,9 +33,9 @@ def ensure_batch_table(spark: SparkSession, name: str, location: str,
     part_names = (["`day`"] if by_day else []) + [f"`{BATCH}`"]
     spark.sql(f"CREATE TABLE `{name}` ({cols}, {', '.join(parts)}) USING parquet "
               f"PARTITIONED BY ({', '.join(part_names)}) LOCATION '{location}'")
-    from spanfold.streaming.queue import _exists
+    from spanfold.session import path_exists
 
-    if _exists(spark, location):
+    if path_exists(spark, location):
         spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
 
 

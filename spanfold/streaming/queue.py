@@ -16,18 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanfold.session import path_exists as _exists
+
 QUEUE_SCHEMA = ("kafka_partition int, kafka_offset bigint, topic string, kafka_timestamp timestamp, "
                 "msg_key binary, value binary")
 QUEUE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 START_OFFSETS = "start_offsets"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def kafka_queue(spark: SparkSession, servers: str, topic: str, starting: str = "latest") -> DataFrame:
     """The live topic, with the queue columns (needs the Kafka connector on the classpath)."""
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
