@@ -84,11 +84,22 @@ def closing_times(df: DataFrame, *, event_ms: str, arrival: str, window_ms: int,
     return suffix.where(F.col("_t") == 1).select(window_of.alias("_window"), "closed_at")
 
 
+BROADCAST_WINDOWS = 4_000_000
+
+
 def apply_closing(df: DataFrame, *, event_ms: str, arrival: str, window_ms: int,
-                  lateness_ms: int = DEFAULT_LATENESS_MS) -> DataFrame:
-    """Add ``_window``, ``closed_at`` and ``late`` (the row arrived after its window closed)."""
+                  lateness_ms: int = DEFAULT_LATENESS_MS, broadcast_limit: int = BROADCAST_WINDOWS) -> DataFrame:
+    """Add ``_window``, ``closed_at`` and ``late`` (the row arrived after its window closed).
+
+    The close-time table has one row per window, so it is counted first and
+    broadcast when it holds at most ``broadcast_limit`` windows (tens of MB);
+    beyond that the join is a shuffle join, where adaptive execution splits a
+    hot window's partition.
+    """
     closes = closing_times(df, event_ms=event_ms, arrival=arrival, window_ms=window_ms,
-                           lateness_ms=lateness_ms)
+                           lateness_ms=lateness_ms).persist()
+    if closes.count() <= broadcast_limit:
+        closes = F.broadcast(closes)
     rows = df.withColumn("_window", floor_div(event_ms, window_ms))
     out = rows.join(closes, "_window", "left")
     return out.withColumn("late", F.coalesce(F.col(arrival) > F.col("closed_at"), F.lit(False)))

@@ -53,6 +53,22 @@ def _list_completed(spark: SparkSession, base: str) -> dict[int, str]:
     return found
 
 
+def _completed_attempt(spark: SparkSession, base: str, batch_id: int) -> str | None:
+    """A completed state attempt of one batch, if any."""
+    if batch_id < 0:
+        return None
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/batch_id={batch_id}")
+    fs = folder.getFileSystem(conf)
+    if not fs.exists(folder):
+        return None
+    for a in fs.listStatus(folder):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")):
+            return a.getPath().toString()
+    return None
+
+
 class ClosedWindowRollup:
     """``foreachBatch`` handler emitting each (dimensions, window) once, when it closes.
 
@@ -75,12 +91,27 @@ class ClosedWindowRollup:
         self.arrival = arrival
         self.prepare = prepare
         self.emit = emit
+        self._written: list[tuple[int, str]] = []
 
     def _previous(self, spark: SparkSession, batch_id: int):
-        done = {b: p for b, p in _list_completed(spark, self.state_dir).items() if b < batch_id}
-        if not done:
-            return None
-        return spark.read.parquet(done[max(done)])
+        done = _completed_attempt(spark, self.state_dir, batch_id - 1)
+        if done is None:
+            # Empty batches write no state: fall back to the newest earlier one.
+            found = {b: p for b, p in _list_completed(spark, self.state_dir).items() if b < batch_id}
+            done = found[max(found)] if found else None
+        return spark.read.parquet(done) if done else None
+
+    def _forget_superseded(self, spark: SparkSession, batch_id: int, written: str) -> None:
+        """Remove this run's own state folders older than the previous batch's."""
+        self._written.append((batch_id, written))
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        keep = [(b, p) for b, p in self._written if b >= batch_id - 1]
+        for b, p in self._written:
+            if b < batch_id - 1:
+                path = jvm.org.apache.hadoop.fs.Path(p)
+                path.getFileSystem(conf).delete(path, True)
+        self._written = keep
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -128,7 +159,9 @@ class ClosedWindowRollup:
         state = still_open.unionByName(meta, allowMissingColumns=True)
         from spanfold.streaming.batch_tables import new_attempt_dir
 
-        state.write.parquet(new_attempt_dir(self.state_dir, batch_id))
+        target = new_attempt_dir(self.state_dir, batch_id)
+        state.write.parquet(target)
+        self._forget_superseded(spark, batch_id, target)
         merged.unpersist()
         rows.unpersist()
         batch.unpersist()
