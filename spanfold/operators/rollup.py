@@ -37,12 +37,12 @@ METHODS = ("sum", "count", "min", "max", "avg", "rate", "first")
 
 
 def method_aggregate(method: str, measure: Column, window_seconds: int,
-                     arrival: Column | None = None) -> Column:
+                     arrival: Column | None = None, require_measure: bool = False) -> Column:
     """The aggregate expression for one spec method over ``measure``."""
     if method == "sum":
         return F.sum(measure)
     if method == "count":
-        return F.count(F.lit(1))
+        return F.count(measure) if require_measure else F.count(F.lit(1))
     if method == "min":
         return F.min(measure)
     if method == "max":
@@ -52,6 +52,9 @@ def method_aggregate(method: str, measure: Column, window_seconds: int,
     if method == "first":
         if arrival is None:
             raise ValueError("method 'first' needs an explicit arrival order")
+        if require_measure:
+            # min_by skips rows whose ordering is null: rows without a measure never win.
+            return F.min_by(measure, F.when(measure.isNotNull(), arrival))
         return F.min_by(measure, arrival)
     raise ValueError(f"unknown aggregate method {method!r}; expected one of {METHODS}")
 
@@ -67,6 +70,7 @@ def window_rollup(
     arrival: Column | None = None,
     value_name: str = "value",
     offset_seconds: int = WALL_CLOCK_OFFSET_SECONDS,
+    require_measure: bool = False,
 ) -> DataFrame:
     """Roll ``df`` up per dimensions and window of ``window_seconds``.
 
@@ -74,6 +78,11 @@ def window_rollup(
     bigint measure (``None`` means the constant 1 of the empty path). Returns
     ``window_start`` (timestamp), ``earliest_ms``, ``timestamp`` (wall clock),
     the dimensions, ``spans`` (rows in the group) and ``value_name``.
+
+    With ``require_measure`` rows whose measure is null are left out, inside the
+    aggregation rather than by a filter in front of it: the measure (often a
+    JSON parse) is then computed once per row, and groups without a measure
+    give no row.
     """
     if window_seconds <= 0:
         raise ValueError("windowSeconds must be a positive integer")
@@ -81,11 +90,18 @@ def window_rollup(
     m = F.lit(1).cast("bigint") if measure is None else (
         F.col(measure) if isinstance(measure, str) else measure)
     grouped = df.groupBy(window_index(event_ms, width_ms).alias("_window"), *[F.col(d) for d in dims])
-    out = grouped.agg(
-        F.min(F.col(event_ms)).alias("earliest_ms"),
-        F.count(F.lit(1)).alias("spans"),
-        method_aggregate(method, m, window_seconds, arrival).alias(value_name),
-    )
+    if require_measure and measure is not None:
+        out = grouped.agg(
+            F.min(F.when(m.isNotNull(), F.col(event_ms))).alias("earliest_ms"),
+            F.count(m).alias("spans"),
+            method_aggregate(method, m, window_seconds, arrival, True).alias(value_name),
+        ).where(F.col("spans") > 0)
+    else:
+        out = grouped.agg(
+            F.min(F.col(event_ms)).alias("earliest_ms"),
+            F.count(F.lit(1)).alias("spans"),
+            method_aggregate(method, m, window_seconds, arrival).alias(value_name),
+        )
     return out.select(
         ms_to_timestamp(F.col("_window") * F.lit(width_ms)).alias("window_start"),
         "earliest_ms",

@@ -128,14 +128,15 @@ def measure_rejects(df: DataFrame, doc: str, path: str) -> DataFrame:
 # --- rollups ---------------------------------------------------------------
 
 def _measured(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Spans with ``service``, ``event_ms`` and the measure ``v`` (rows without one are kept, v null)."""
     df = with_event_ms(spans(spark, tables_dir)).withColumn("service", service_of())
-    return df.withColumn("v", measure_column("attributes", path)).where(F.col("v").isNotNull())
+    return df.withColumn("v", measure_column("attributes", path))
 
 
 def _service_window_value(df: DataFrame, method: str, window_seconds: int = 60,
                           arrival: Column | None = None) -> DataFrame:
     out = window_rollup(df, event_ms="event_ms", window_seconds=window_seconds, dims=["service"],
-                        measure="v", method=method, arrival=arrival)
+                        measure="v", method=method, arrival=arrival, require_measure=True)
     return out.select("service", "window_start", "value")
 
 
@@ -208,7 +209,7 @@ def event_table_rollup_job(spark: SparkSession, tables_dir: str, reject_dir: str
     event_table_rejects(spark, tables_dir).write.mode("errorifexists").parquet(report)
     df = _measured(spark, tables_dir, PAYLOAD_BYTES_PATH)
     out = window_rollup(df, event_ms="event_ms", window_seconds=60, dims=["service"],
-                        measure="v", method="sum", value_name="bytes")
+                        measure="v", method="sum", value_name="bytes", require_measure=True)
     return out.select("timestamp", "service", "bytes")
 
 
@@ -233,9 +234,9 @@ def events_rate_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("event_type").alias("service"),
         epoch_ms_of_ntz("ts").alias("event_ms"),
         strict_long(json_path_text("props", "$.k")).alias("v"),
-    ).where(F.col("service").isNotNull() & F.col("event_ms").isNotNull() & F.col("v").isNotNull())
+    ).where(F.col("service").isNotNull() & F.col("event_ms").isNotNull())
     out = window_rollup(df, event_ms="event_ms", window_seconds=5, dims=["service"],
-                        measure="v", method="avg", value_name="count")
+                        measure="v", method="avg", value_name="count", require_measure=True)
     return out.select("timestamp", "service", "count")
 
 

@@ -83,5 +83,5 @@ def test_event_table_rejects_have_reasons(spark, sf001):
     rej = span_table.event_table_rejects(spark, sf001)
     reasons = {r.reason for r in rej.select("reason").distinct().collect()}
     assert reasons <= {"null record", "not a JSON object", "missing or null value", "not a 64-bit integer"}
-    kept = span_table._measured(spark, sf001, span_table.PAYLOAD_BYTES_PATH).count()
+    kept = span_table._measured(spark, sf001, span_table.PAYLOAD_BYTES_PATH).where("v IS NOT NULL").count()
     assert kept + rej.count() == spark.read.parquet(f"{sf001}/span_events.parquet").count()

@@ -68,3 +68,15 @@ def test_sum_overflow_raises(spark):
 def test_zero_window_rejected(spark, events):
     with pytest.raises(ValueError):
         window_rollup(events, event_ms="event_ms", window_seconds=0, dims=[], method="count")
+
+
+@pytest.mark.parametrize("method", ["sum", "min", "max", "rate", "first", "count"])
+def test_rows_without_a_measure_are_left_out(spark, events, method):
+    nulls = spark.createDataFrame([(7, "api", T0 + 100, None), (8, "cache", T0 + 200, None)],
+                                  "seq long, service string, event_ms long, v long")
+    with_nulls = events.unionByName(nulls)
+    got = window_rollup(with_nulls, event_ms="event_ms", window_seconds=5, dims=["service"], measure="v",
+                        method=method, arrival=F.col("seq"), require_measure=True)
+    want = window_rollup(events, event_ms="event_ms", window_seconds=5, dims=["service"], measure="v",
+                         method=method, arrival=F.col("seq"))
+    assert sorted(got.collect()) == sorted(want.collect())
