@@ -189,3 +189,17 @@ def closed_window_series(spark: SparkSession, records: DataFrame, spec: RollupSp
 def closed_window_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shipped series with the ten-second lateness rule, as one batch over the queue."""
     return closed_window_series(spark, read_table(spark, tables_dir, "span_messages"))
+
+
+def otlp_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each queued record once, decoded into nested trace rows (null when undecodable), with its
+    resource and span counts."""
+    records = read_table(spark, tables_dir, "span_messages").dropDuplicates(QUEUE_KEY)
+    decoded = decode_queue(records)
+    spans = F.aggregate(F.coalesce(F.col("resource_spans"), F.array()), F.lit(0),
+                        lambda acc, rs: acc + F.aggregate(F.coalesce(rs.getField("scope_spans"), F.array()),
+                                                          F.lit(0), lambda a, ss: a + F.size(ss.getField("spans"))))
+    ok = F.col("resource_spans").isNotNull()
+    return decoded.select(*QUEUE_KEY, "kafka_timestamp", "decode_error",
+                          F.when(ok, F.size("resource_spans")).alias("resources"),
+                          F.when(ok, spans).alias("spans"), "resource_spans")

@@ -59,3 +59,14 @@ def test_backfill_and_quarantine(spark, request, which):
     q = messages.decode_quarantine_job(spark, tables).collect()
     assert {(r.topic, r.kafka_partition, r.kafka_offset): r.reason for r in q} == bad
     assert all((r.payload is None) == (r.reason == "null") for r in q)
+
+
+def test_otlp_decode_counts(spark, sf001):
+    want = {}
+    for r in _records(sf001):
+        status, rows = decode_one(r["value"])
+        n = None if rows is None else sum(len(s["spans"]) for res in rows for s in res["scope_spans"])
+        want[(r["topic"], r["kafka_partition"], r["kafka_offset"])] = (status, n)
+    got = {(r.topic, r.kafka_partition, r.kafka_offset): (r.decode_error, r.spans)
+           for r in messages.otlp_decode_job(spark, sf001).collect()}
+    assert got == want
