@@ -42,11 +42,11 @@ def decode_queue(records: DataFrame) -> DataFrame:
     return decode_payloads(records.select(*cols), "value")
 
 
-def quarantine_rows(decoded: DataFrame) -> DataFrame:
+def quarantine_rows(decoded: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Records that could not be decoded, once per queue position, with the reason."""
     bad = decoded.where(F.col("decode_error").isNotNull())
-    return (bad.select(*QUEUE_KEY, "kafka_timestamp", "payload", F.col("decode_error").alias("reason"))
-            .dropDuplicates(QUEUE_KEY))
+    rows = bad.select(*QUEUE_KEY, "kafka_timestamp", "payload", F.col("decode_error").alias("reason"))
+    return rows if deduplicated else rows.dropDuplicates(QUEUE_KEY)
 
 
 def span_values(spans: DataFrame, spec: RollupSpec, strict: bool = True) -> DataFrame:

@@ -54,7 +54,7 @@ class SpanRollupStream:
     def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
         decoded = decode_queue(batch).persist()
         self._decoded = decoded
-        write_batch(quarantine_rows(decoded), self.quarantine_table, batch_id, by_day=False)
+        write_batch(quarantine_rows(decoded, deduplicated=True), self.quarantine_table, batch_id, by_day=False)
         unit = math.gcd(self._spec().window_seconds * 1000, LATENESS_MS)
         return record_partials(decoded, unit, self._spec(), deduplicated=True)
 
