@@ -16,8 +16,9 @@ micro-batch of a stream alike:
     row per event-time unit (the gcd of window and lateness) with the unit's
     earliest arrival; a window closes at the earliest arrival over all units at
     or after its threshold, a suffix minimum. The suffix scan runs in buckets of
-    at most ``BUCKET_UNITS`` units plus one small row per bucket, so no task
-    ever holds more than one bucket, however skewed the input.
+    at most ``BUCKET_UNITS`` units, and over the buckets level by level, so no
+    task ever holds more than one bucket and nothing broadcast exceeds
+    ``TOP_LEVEL_ROWS`` rows, however skewed or scattered the input.
 
 ``with_watermark``
     The watermark per row: a prefix maximum over distinct arrival times, split
@@ -38,18 +39,52 @@ BUCKET_UNITS = 1024
 DEFAULT_LATENESS_MS = 10_000
 
 
-def _suffix_min(keys: DataFrame, key: str, value: str, out: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    """For each distinct ``key``: the minimum ``value`` over all keys >= it."""
-    b = keys.withColumn("_bucket", floor_div(key, BUCKET_UNITS))
-    inside = Window.partitionBy("_bucket").orderBy(F.col(key).desc()).rowsBetween(
+TOP_LEVEL_ROWS = 1 << 20
+
+
+def _suffix_min(keys: DataFrame, key: str, value: str, out: str, carry: tuple[str, ...] = (),
+                key_span: int | None = None, depth: int = 0) -> DataFrame:
+    """For each distinct ``key``: the minimum ``value`` over all keys >= it.
+
+    Keys are cut into buckets of ``BUCKET_UNITS`` consecutive values, scanned
+    in parallel; each bucket's minimum is then combined with those of later
+    buckets. When the buckets span at most ``TOP_LEVEL_ROWS`` values that last
+    scan is one small sorted pass and its result is broadcast; otherwise the
+    bucket table is scanned the same way, one level up, so no task or
+    broadcast ever grows with the data.
+    """
+    value_type = keys.schema[value].dataType
+    bucket, inner, bmin, after_c, probe = (f"_b{depth}", f"_in{depth}", f"_bm{depth}", f"_after{depth}",
+                                           f"_p{depth}")
+    if key_span is None:
+        row = keys.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+        if row["lo"] is None:
+            return keys.select(key, *carry, F.lit(None).cast(value_type).alias(out))
+        key_span = row["hi"] - row["lo"] + 1
+    b = keys.withColumn(bucket, floor_div(key, BUCKET_UNITS))
+    inside = Window.partitionBy(bucket).orderBy(F.col(key).desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    b = b.withColumn("_in", F.min(value).over(inside))
-    # One row per bucket; the scan over buckets is tiny (time span / bucket width).
-    later = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    buckets = (keys.groupBy(floor_div(key, BUCKET_UNITS).alias("_bucket")).agg(F.min(value).alias("_bm"))
-               .withColumn("_after", F.min("_bm").over(later)).select("_bucket", "_after"))
-    return (b.join(F.broadcast(buckets), "_bucket")
-            .select(key, *carry, F.least(F.col("_in"), F.col("_after")).alias(out)))
+    b = b.withColumn(inner, F.min(value).over(inside))
+    buckets = keys.groupBy(floor_div(key, BUCKET_UNITS).alias(bucket)).agg(F.min(value).alias(bmin))
+    bucket_span = key_span // BUCKET_UNITS + 2
+    if bucket_span <= TOP_LEVEL_ROWS:
+        later = Window.orderBy(F.col(bucket).desc()).rowsBetween(Window.unboundedPreceding, -1)
+        after = F.broadcast(buckets.withColumn(after_c, F.min(bmin).over(later)).select(bucket, after_c))
+    else:
+        # Event times scattered over a huge range: cut the lineage so each level is planned once.
+        from spanfold.session import checkpoint_dir
+
+        checkpoint_dir(keys.sparkSession)
+        buckets = buckets.checkpoint(eager=True)
+        # Strictly later buckets: the inclusive suffix at bucket + 1 (a probe key with no value).
+        probes = buckets.select((F.col(bucket) + 1).alias(bucket), F.lit(None).cast(value_type).alias(bmin),
+                                F.lit(1).alias(probe))
+        level = (buckets.withColumn(probe, F.lit(0)).unionByName(probes)
+                 .groupBy(bucket).agg(F.min(bmin).alias(bmin), F.max(probe).alias(probe)))
+        upper = _suffix_min(level, bucket, bmin, after_c, carry=(probe,), key_span=bucket_span, depth=depth + 1)
+        after = upper.where(F.col(probe) == 1).select((F.col(bucket) - 1).alias(bucket), after_c)
+    return (b.join(after, bucket, "left")
+            .select(key, *carry, F.least(F.col(inner), F.col(after_c)).alias(out)))
 
 
 def closing_times(df: DataFrame, *, event_ms: str, arrival: str, window_ms: int,

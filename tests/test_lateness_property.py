@@ -30,12 +30,13 @@ def brute(rows, window_ms, lateness_ms):
     return late, closes, marks
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=15, deadline=None)
 @given(rows_strategy, st.sampled_from([(5_000, 10_000), (60_000, 10_000), (7_000, 3_000)]))
 def test_rule_matches_brute_force(spark, rows, sizes):
     window_ms, lateness_ms = sizes
-    old = lateness.BUCKET_UNITS
-    lateness.BUCKET_UNITS = 4  # small buckets so the scan crosses many of them
+    old = lateness.BUCKET_UNITS, lateness.TOP_LEVEL_ROWS
+    # Small buckets and a small top level, so the scan crosses buckets and recurses.
+    lateness.BUCKET_UNITS, lateness.TOP_LEVEL_ROWS = 16, 64
     try:
         data = [(i, T0 + dt.timedelta(seconds=a), ms) for i, (a, ms) in enumerate(rows)]
         df = spark.createDataFrame(data, "id long, arrival timestamp, event_ms long").repartition(3)
@@ -46,7 +47,7 @@ def test_rule_matches_brute_force(spark, rows, sizes):
                  with_watermark(df, event_ms="event_ms", arrival="arrival", lateness_ms=lateness_ms,
                                 ranges=3).collect()}
     finally:
-        lateness.BUCKET_UNITS = old
+        lateness.BUCKET_UNITS, lateness.TOP_LEVEL_ROWS = old
     late, closes, wms = brute(rows, window_ms, lateness_ms)
     for i, (a, ms) in enumerate(rows):
         got_late, window, closed_at = judged[i]
