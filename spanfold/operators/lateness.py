@@ -88,11 +88,15 @@ def _suffix_min(keys: DataFrame, key: str, value: str, out: str, carry: tuple[st
 
 
 def closing_times(df: DataFrame, *, event_ms: str, arrival: str, window_ms: int,
-                  lateness_ms: int = DEFAULT_LATENESS_MS, extra_windows: DataFrame | None = None) -> DataFrame:
+                  lateness_ms: int = DEFAULT_LATENESS_MS, extra_windows: DataFrame | None = None,
+                  unit_span: int | None = None) -> DataFrame:
     """``(_window, closed_at)`` for every window holding rows of ``df`` (and ``extra_windows``).
 
     ``closed_at`` is the earliest ``arrival`` of a row with
     ``event_ms >= (k + 1) * window_ms + lateness_ms``, null while open.
+    ``unit_span``, when known, bounds how many event-time units the rows and
+    window thresholds span; it only chooses how the scan is staged, and saves
+    a pass over the data to measure it.
     """
     unit = math.gcd(window_ms, lateness_ms)
     arrival_type = df.schema[arrival].dataType
@@ -113,7 +117,7 @@ def closing_times(df: DataFrame, *, event_ms: str, arrival: str, window_ms: int,
             threshold(F.col("_window").cast("bigint")).alias("_u"), F.lit(None).cast(arrival_type).alias("_a"),
             F.lit(1).alias("_t")))
     keys = entries.groupBy("_u").agg(F.min("_a").alias("_a"), F.max("_t").alias("_t"))
-    suffix = _suffix_min(keys, "_u", "_a", "closed_at", carry=("_t",))
+    suffix = _suffix_min(keys, "_u", "_a", "closed_at", carry=("_t",), key_span=unit_span)
     # Map each threshold back to its window: k = (u * unit - L) / W - 1.
     window_of = truncating_div(F.col("_u") * F.lit(unit) - F.lit(lateness_ms), window_ms) - 1
     return suffix.where(F.col("_t") == 1).select(window_of.alias("_window"), "closed_at")

@@ -21,6 +21,7 @@ the handler sees it and any spec method can be finished from them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,6 +114,22 @@ class ClosedWindowRollup:
                 path.getFileSystem(conf).delete(path, True)
         self._written = keep
 
+    def _unit_span(self, rows: DataFrame, max_prev: int | None) -> int | None:
+        """Bound on the event-time units the close-time scan covers, from one pass over the cached rows.
+
+        Keys are the rows' units and their windows' thresholds; a window held
+        open has its threshold past the largest event time so far.
+        """
+        bounds = rows.agg(F.min("min_ms").alias("lo"), F.max("max_ms").alias("hi")).first()
+        if bounds["lo"] is None:
+            return None
+        lo, hi = bounds["lo"], bounds["hi"]
+        if max_prev is not None:
+            lo, hi = min(lo, max_prev), max(hi, max_prev)
+        w, lat = self.window_ms, self.lateness_ms
+        unit = math.gcd(w, lat)
+        return ((hi // w + 1) * w + lat) // unit - lo // unit + 1
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
@@ -133,7 +150,8 @@ class ClosedWindowRollup:
             open_prev = None
 
         closes = closing_times(rows, event_ms="min_ms", arrival=self.arrival, window_ms=w,
-                               lateness_ms=lat, extra_windows=open_prev)
+                               lateness_ms=lat, extra_windows=open_prev,
+                               unit_span=self._unit_span(rows, max_prev))
         arrival_type = rows.schema[self.arrival].dataType
         fresh = rows.select(*self.dims, floor_div("min_ms", w).alias("_window"), self.arrival,
                             *PARTIAL_COLUMNS, F.lit(False).alias("_held"))
