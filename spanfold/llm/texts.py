@@ -22,7 +22,8 @@ GROUP_BYTES = 2_000_000
 _UPPER = bytes(range(0x41, 0x5B))
 _SPACED = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 _WORDS = bytes.maketrans(_UPPER + _SPACED, _UPPER.lower() + b" " * len(_SPACED))
-_LOWER = bytes.maketrans(_UPPER, _UPPER.lower())
+#: Byte translation of A-Z to lower case.
+LOWER_CASE = bytes.maketrans(_UPPER, _UPPER.lower())
 
 
 def alnum_words(text: bytes | None) -> list[bytes]:
@@ -32,7 +33,7 @@ def alnum_words(text: bytes | None) -> list[bytes]:
 
 def spaced_words(text: bytes | None, lower: bool = False) -> list[bytes]:
     """Runs of characters other than ASCII white space, with A-Z in lower case if asked for."""
-    return (text.translate(_LOWER) if lower else text).split() if text else []
+    return (text.translate(LOWER_CASE) if lower else text).split() if text else []
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
