@@ -160,11 +160,17 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_TOKENS, group_sequences: int
     return pieces.repartition(groups).mapInArrow(place, schema)
 
 
-def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Where each piece of each document stands in sequences of 2048 tokens.
+def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   tokenizer_path: str | None = None) -> DataFrame:
+    """Where each piece of each row of docs stands in sequences of 2048 tokens.
 
-    ``tokenizer_path`` defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    ``tokenizer_path`` defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names. An empty table
+    gives no sequences.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    docs = documents(spark, tables_dir)
-    return pack(token_pieces(docs, docs["doc_id"], docs["text"], path)).withColumnRenamed("key", "doc_id")
+    return pack(token_pieces(docs, docs[id_col], docs[text_col], path)).withColumnRenamed("key", id_col)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every piece of every document in the training sequences."""
+    return pack_documents(documents(spark, tables_dir))

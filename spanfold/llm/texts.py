@@ -42,9 +42,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def text_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The two columns (id, text) of docs."""
-    return docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
+def text_groups(texts: list[bytes | None]) -> Iterator[list[bytes | None]]:
+    """texts in order, in groups of about GROUP_BYTES."""
+    for start, end in _groups(texts):
+        yield texts[start:end]
 
 
 def _groups(texts: list[bytes | None]) -> Iterator[tuple[int, int]]:
