@@ -37,6 +37,7 @@ SAMPLE_DOCS = 2_000
 
 _U = np.uint64
 _COLUMNS = (np.int64, np.uint32, np.uint32, np.uint8)  # order, version, first window, windows
+_HASHES = (np.uint32, np.uint16, np.uint32, np.uint16)  # both hashes of a suffix, 48 bits each
 _PLACE = _U((1 << 20) - 1)
 
 
@@ -74,7 +75,8 @@ def suffixes(joined: bytes, start: np.ndarray, end: np.ndarray) -> tuple[np.ndar
         last = np.flatnonzero(valid[1:-1] & (~valid[2:] | change[1:]))
         text = np.searchsorted(end, low + first, side="right")
         all_windows = mixed(range_hashes(sums, first, last + LENGTH) + (chosen[first] - first).astype(_U))
-        found.append((text, low + first - start[text], last - first + 1, lead[chosen[first]], all_windows))
+        found.append((text, low + first - start[text], last - first + 1, lead[chosen[first]] >> _U(16),
+                      all_windows >> _U(16)))
     return tuple(np.concatenate(x) if found else np.zeros(0, dtype=np.int64) for x in zip(*found)) if found else tuple(
         np.zeros(0, dtype=k) for k in (np.int64, np.int64, np.int64, _U, _U))
 
@@ -128,25 +130,30 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
                 rows, size = [], 0
 
 
+def _halves(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (values & _U(0xFFFFFFFF)).astype(np.uint32), (values >> _U(32)).astype(np.uint16)
+
+
+def _whole(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return low.astype(_U) | (high.astype(_U) << _U(32))
+
+
 def _dealt(text, first, windows, lead, hashed, order, version, part_of, doc_parts: int) -> Iterator[pa.RecordBatch]:
-    """Suffixes by part. Of equal ones only the earliest document's go on; the rest are known to be repeats."""
+    """Suffixes by part, in text order. Of equal ones only the earliest document's are still to be compared."""
     order, version = order[text], version[text]
     by, starts, run = _first_copies(order, lead, hashed)
-    order, version, first, windows, lead, hashed = (
-        x[by] for x in (order, version, first.astype(np.uint32), windows.astype(np.uint8), lead, hashed))
-    later = order > order[starts][run]
-    if later.any():
-        part = -1 - _document_part(order[later], version[later], doc_parts)
-        yield packed(part, order[later], version[later], first[later], windows[later], lead[later], hashed[later])
-    early = ~later
-    if early.any():
-        yield packed(part_of(lead[early], hashed[early]), *(x[early] for x in (
-            order, version, first, windows, lead, hashed)))
+    later = np.empty(len(by), dtype=bool)
+    later[by] = order[by] > order[by][starts][run]
+    if len(by):
+        part = np.where(later, -1 - _document_part(order, version, doc_parts), part_of(lead, hashed))
+        yield packed(part, order, version, first.astype(np.uint32), windows.astype(np.uint8), *_halves(lead),
+                     *_halves(hashed))
 
 
 def _compare(table: pa.Table, part: int, cut, doc_parts: int) -> pa.Table:
     """By document: suffixes whose windows are repeats (0) or must be compared one by one (1)."""
-    order, version, first, windows, lead, hashed = unpacked(table, *_COLUMNS, _U, _U)
+    order, version, first, windows, *halves = unpacked(table, *_COLUMNS, *_HASHES)
+    lead, hashed = _whole(*halves[:2]), _whole(*halves[2:])
     if part < 0:  # repeats already
         told, state = np.ones(len(order), dtype=bool), np.zeros(len(order), dtype=np.uint8)
     else:
@@ -189,8 +196,11 @@ def _by_document(table: pa.Table) -> pa.Table:
                      "removed": pa.array(removed, pa.binary()), "open": pa.array(opened, pa.binary())})
 
 
-def repeated_ranges(rows: DataFrame) -> DataFrame:
-    """For each (order, text) of rows with repeats: ``order``, ``version`` (the text's CRC-32) and lists of byte ranges."""
+def with_repeats(rows: DataFrame) -> DataFrame:
+    """rows (id, order, text, version) with ``removed``, lists of byte ranges, or null where nothing repeats.
+
+    ``version`` is the text's CRC-32; it tells texts with the same id apart.
+    """
     ship_package(rows.sparkSession)
     docs, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     parts = int(size / (LENGTH - LEAD + 2) * 2 / PART_ROWS) + 1
@@ -202,7 +212,7 @@ def repeated_ranges(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([x[::16].tobytes()]) for x in found[3:]], names=["lead", "windows"])
 
     if parts > 1:
-        drawn = rows.where(F.rand(11) < SAMPLE_DOCS / max(docs, 1)).mapInArrow(
+        drawn = rows.where(F.rand(11) < SAMPLE_DOCS / max(docs, 1)).select("order", "text").mapInArrow(
             sample, "lead binary, windows binary").toPandas()
     else:
         drawn = {"lead": [], "windows": []}
@@ -215,7 +225,7 @@ def repeated_ranges(rows: DataFrame) -> DataFrame:
     def compare(key, table):
         return _compare(table, key[0].as_py(), splitters.cut, parts)
 
-    found = checkpointed(rows.mapInArrow(choose, schema(6)).groupBy("part").applyInArrow(compare, schema(5))
+    found = checkpointed(rows.select("order", "text").mapInArrow(choose, schema(8)).groupBy("part").applyInArrow(compare, schema(5))
                          .groupBy("part").applyInArrow(_by_document, held))
 
     def one_by_one(batches):
@@ -226,18 +236,19 @@ def repeated_ranges(rows: DataFrame) -> DataFrame:
             text = np.repeat(text, n)
             first = np.repeat(first, n) + np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
             hashed = _window_hashes(joined, start[text] + first)
-            yield from _dealt(text, first, np.ones(len(text)), hashed, hashed, order, version,
+            yield from _dealt(text, first, np.ones(len(text)), hashed >> _U(16), hashed & _U(0xFFFF), order, version,
                               lambda lead, _: (lead % _U(parts)).astype(np.int64), parts)
 
     def compare_windows(key, table):
         return _compare(table, key[0].as_py(), lambda lead: np.zeros(len(lead), dtype=bool), parts)
 
-    opened = found.where("open IS NOT NULL").select("order", "version", "open")
-    texts = rows.withColumn("version", F.crc32("text")).join(opened, ["order", "version"]).select("order", "text", "open")
-    more = (texts.mapInArrow(one_by_one, schema(6)).groupBy("part").applyInArrow(compare_windows, schema(5))
+    # Both joins below take the same columns of the texts, so that Spark shuffles the texts once.
+    texts = rows.join(found.where("open IS NOT NULL").drop("removed"), ["order", "version"])
+    more = (texts.mapInArrow(one_by_one, schema(8)).groupBy("part").applyInArrow(compare_windows, schema(5))
             .groupBy("part").applyInArrow(_by_document, held))
-    return found.unionAll(more).where(F.octet_length("removed") > 0).groupBy("order", "version").agg(
+    ranges = found.unionAll(more).where(F.octet_length("removed") > 0).groupBy("order", "version").agg(
         F.collect_list("removed").alias("removed"))
+    return rows.join(ranges, ["order", "version"], "left")
 
 
 def _window_hashes(joined: bytes, at: np.ndarray) -> np.ndarray:
@@ -259,8 +270,8 @@ def without_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     each other's passages, so repeated rows give equal results.
     """
     rows = docs.select(docs[id_col].alias("id"), F.coalesce(docs[id_col].cast("bigint"), F.lit(-(1 << 63))).alias("order"),
-                       F.coalesce(docs[text_col].cast("binary"), F.lit(b"")).alias("text"))
-    found = repeated_ranges(rows.select("order", "text"))
+                       F.coalesce(docs[text_col].cast("binary"), F.lit(b"")).alias("text")).withColumn(
+        "version", F.crc32("text"))
     schema_ = T.StructType([rows.schema["id"], T.StructField("removed", T.ArrayType(T.ArrayType(T.LongType()))),
                             T.StructField("kept", T.BinaryType())])
 
@@ -279,8 +290,7 @@ def without_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     [part.column("id"), pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(kept, pa.binary())],
                     names=["id", "removed", "kept"])
 
-    joined = rows.withColumn("version", F.crc32("text")).join(found, ["order", "version"], "left")
-    return joined.select("id", "text", "removed").mapInArrow(cut, schema_)
+    return with_repeats(rows).mapInArrow(cut, schema_)
 
 
 def documents_without_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
