@@ -209,6 +209,7 @@ def _roots(links: np.ndarray) -> np.ndarray:
 
 def similar_sets(candidates: DataFrame, percent: int, block: int = BLOCK_SETS) -> DataFrame:
     """Links (a, b) that connect every two similar sets, directly or through others."""
+    ship_package(candidates.sparkSession)
     edges = candidates.select(F.col("set").alias("a"), F.explode(F.transform("rare", lambda x: F.xxhash64(x))).alias("b"))
     repeated = edges.groupBy("b").agg(F.min("a").alias("least"), F.max("a").alias("most")).where("least < most")
     groups = connected_components(edges.join(repeated.select("b"), "b"))

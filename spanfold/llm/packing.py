@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spanfold.llm.texts import LOWER_CASE, checkpointed, documents, map_texts
+from spanfold.session import ship_package
 
 #: Tokens in a full sequence.
 SEQUENCE_TOKENS = 2048
@@ -136,6 +137,7 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_TOKENS, group_sequences: int
 
     Pieces are dealt out by row, not by key, so repeated rows and hot keys spread evenly.
     """
+    ship_package(pieces.sparkSession)
     pieces = checkpointed(pieces)
     tokens = pieces.agg(F.sum("length")).first()[0] or 0
     groups = max(1, round(tokens / (length * group_sequences)))
