@@ -14,11 +14,11 @@ from spanfold.llm.texts import documents
 from spanfold.session import work_dir
 
 #: A document is kept if its main language has at least this share of it.
-MIN_LANGUAGE_SHARE = 0.5
+MIN_LANGUAGE_SHARE = 0.25
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with letters, of which one language makes up half or more."""
+    """Documents with letters, of which one known language makes up a quarter or more."""
     model = language_mixture.fit(docs)
     row = F.struct(*(docs[c] for c in docs.columns))
     found = language_mixture.language_shares(docs, model, row, docs["text"])
