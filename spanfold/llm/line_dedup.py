@@ -30,6 +30,11 @@ def _paired(names: str, step: int, used: Column) -> Column:
         F.xxhash64(x["b"], y["b"]).alias("b")))
 
 
+def _of_depth(names: str, lines: int) -> Column:
+    return F.transform(names, lambda x: F.struct(F.lit(lines).alias("depth"), x["a"].alias("a"), x["b"].alias("b"),
+                                                 x["start"].alias("start"), x["end"].alias("end")))
+
+
 def _suffix_names(rows: DataFrame, long_line: int, run_lines: int) -> DataFrame:
     """For each row and each run of lines that could be a repeat: its lines, first and last, and its name."""
     line = F.transform(F.split("text", "\n", -1), lambda x, i: F.struct(
@@ -44,10 +49,7 @@ def _suffix_names(rows: DataFrame, long_line: int, run_lines: int) -> DataFrame:
         used = F.greatest(F.size("names") - step, F.lit(0))
         named = named.select("id", "version", "single", _paired("names", step, used).alias("names"))
         held += step
-    both = F.concat(*(F.transform(c, lambda x, n=n: F.struct(F.lit(n).alias("depth"), x["a"].alias("a"),
-                                                             x["b"].alias("b"), x["start"].alias("start"),
-                                                             x["end"].alias("end")))
-                      for c, n in (("single", 1), ("names", run_lines))))
+    both = F.concat(_of_depth("single", 1), _of_depth("names", run_lines))
     return named.select("id", "version", F.explode(both).alias("run")).select("id", "version", "run.*")
 
 

@@ -18,7 +18,7 @@ def packed(part: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """One row for each part: its number and its values of each column as bytes."""
     order = np.argsort(part, kind="stable")
     numbers, first = np.unique(part[order], return_index=True)
-    ends = np.r_[first[1:], len(part)]
+    ends = np.r_[first, len(part)][1:]
     return pa.RecordBatch.from_arrays(
         [pa.array(numbers.astype(np.int64)), *(
             pa.array([held[a:b].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary())
