@@ -1,37 +1 @@
-"""Column functions: event time, windows, wall clock, JSON paths and strict integers."""
-
-from spanfold.functions.time import (
-    epoch_ms_of_ntz,
-    event_ms,
-    event_time,
-    floor_div,
-    truncating_div,
-    wall_clock,
-    window_index,
-    window_start_ms,
-    ms_to_timestamp,
-)
-from spanfold.functions.json_paths import (
-    is_supported_path,
-    json_object_text,
-    json_path_text,
-    normalize_path,
-    strict_long,
-)
-
-__all__ = [
-    "epoch_ms_of_ntz",
-    "event_ms",
-    "event_time",
-    "floor_div",
-    "truncating_div",
-    "wall_clock",
-    "window_index",
-    "window_start_ms",
-    "ms_to_timestamp",
-    "is_supported_path",
-    "json_object_text",
-    "json_path_text",
-    "normalize_path",
-    "strict_long",
-]
+"""Column functions: event time, windows and wall clock; JSON paths and strict measures."""

@@ -23,7 +23,7 @@ _UNSUPPORTED = (
     re.compile(r"\*"),                # wildcard
     re.compile(r"\[\s*-?\d*\s*:"),   # slice  [a:b]
     re.compile(r"\[\s*-\d"),          # negative index
-    re.compile(r"\(\s*\)"),           # function call  .length()
+    re.compile(r"\.[^.\[\]'\"]*\("),  # function call  .length(), .concat($.a, $.b)
     re.compile(r"\[\s*\d+\s*,"),      # index union  [0,1]
 )
 
@@ -59,11 +59,14 @@ def _col(c: Column | str) -> Column:
 def json_object_text(doc: Column | str) -> Column:
     """The document if it is a complete JSON object, else null.
 
-    ``json_object_keys`` walks the whole outer object, so truncated text,
-    arrays, scalars and junk all give null.
+    The text must stand as the only element of an array, and as the first of two:
+    truncated text and text after the object break one of these. Arrays, scalars and
+    junk give null too.
     """
     doc = _col(doc)
-    return F.when(F.json_object_keys(doc).isNotNull(), doc)
+    alone = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
+    first = F.json_array_length(F.concat(F.lit("["), doc, F.lit(",0]"))) == 2
+    return F.when(doc.rlike(r"^[ \t\r\n]*\{") & alone & first, doc)
 
 
 def json_path_text(doc: Column | str, path: str) -> Column:

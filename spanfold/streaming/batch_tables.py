@@ -4,7 +4,9 @@ A micro-batch may be replayed after a failure. Each attempt writes its files to
 a fresh folder ``_batches/<batch_id>/<attempt>/`` and then points the table's
 partitions for that batch at it, one catalog operation per partition. A replay
 repoints the same partitions at its own, identical output, so every batch is
-stored exactly once and nothing is ever deleted.
+stored exactly once and nothing is ever deleted. A table opened at its location
+in a new process, whose catalog does not know it, takes one finished attempt of
+every batch.
 """
 
 from __future__ import annotations
@@ -13,8 +15,10 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spanfold.sinks.tables import order_columns, table_location, with_day
+from spanfold.session import path_exists
+from spanfold.sinks.tables import storage_order, table_location, with_day
 
 BATCH = "batch_id"
 
@@ -33,10 +37,12 @@ def ensure_batch_table(spark: SparkSession, name: str, location: str,
     part_names = (["`day`"] if by_day else []) + [f"`{BATCH}`"]
     spark.sql(f"CREATE TABLE `{name}` ({cols}, {', '.join(parts)}) USING parquet "
               f"PARTITIONED BY ({', '.join(part_names)}) LOCATION '{location}'")
-    from spanfold.session import path_exists
-
-    if path_exists(spark, location):
-        spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
+    for batch in _child_dirs(spark, f"{location}/_batches"):
+        for attempt in _child_dirs(spark, f"{location}/_batches/{batch}"):
+            root = f"{location}/_batches/{batch}/{attempt}"
+            if path_exists(spark, f"{root}/_SUCCESS"):
+                _attach(spark, name, int(batch), root, by_day)
+                break
 
 
 def write_batch(df: DataFrame, name: str, batch_id: int, by_day: bool,
@@ -47,18 +53,48 @@ def write_batch(df: DataFrame, name: str, batch_id: int, by_day: bool,
     root = f"{table_location(spark, name).rstrip('/')}/_batches/{batch_id}/{uuid.uuid4().hex}"
     if by_day:
         staged = with_day(df.select(*cols), time_col)
-        # A micro-batch's rows for one day are few: one sorted file per day and batch.
-        ordered = (staged.repartition("day").sortWithinPartitions("day", *order_columns(order_by, cols))
-                   if order_by else staged)
+        # Ranges of the storage order: a large day is written by several tasks, each a sorted stretch.
+        ordered = storage_order(staged, order_by) if order_by else staged
         ordered.select(*cols, "day").write.partitionBy("day").parquet(root)
-        day_list = sorted(d.split("=", 1)[1] for d in _child_dirs(spark, root) if d.startswith("day="))
-        targets = [(f"`day`='{d}', `{BATCH}`={batch_id}", f"{root}/day={d}") for d in day_list]
     else:
         df.select(*cols).write.parquet(root)
+    _attach(spark, name, batch_id, root, by_day)
+    spark.catalog.refreshTable(name)
+
+
+def _attach(spark: SparkSession, name: str, batch_id: int, root: str, by_day: bool) -> None:
+    """Point the table's partitions of one batch at the files of an attempt."""
+    if by_day:
+        found = sorted(d.split("=", 1)[1] for d in _child_dirs(spark, root) if d.startswith("day="))
+        targets = [(f"`day`='{d}', `{BATCH}`={batch_id}", f"{root}/day={d}") for d in found]
+    else:
         targets = [(f"`{BATCH}`={batch_id}", root)]
     for spec, loc in targets:
         spark.sql(f"ALTER TABLE `{name}` ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{loc}'")
         spark.sql(f"ALTER TABLE `{name}` PARTITION ({spec}) SET LOCATION '{loc}'")
+
+
+def expire_batches(spark: SparkSession, name: str, as_of: str, ttl_days: int, time_col: str = "timestamp") -> None:
+    """Leave rows with ``time_col + ttl_days <= as_of`` out of a table partitioned by day and batch.
+
+    Whole days go from the catalog. Of the day that the limit falls in, the rows to keep are written anew.
+    Files stay where they are, so a table opened in a new process must be expired again.
+    """
+    cutoff = spark.sql(f"SELECT TIMESTAMP_NTZ'{as_of}' - INTERVAL {int(ttl_days)} DAYS AS c").first()["c"]
+    last = cutoff.date().isoformat()
+    held = [dict(p.split("=", 1) for p in r[0].split("/")) for r in spark.sql(f"SHOW PARTITIONS `{name}`").collect()]
+    root = f"{table_location(spark, name).rstrip('/')}/_kept/{uuid.uuid4().hex}"
+    if any(p["day"] == last for p in held):
+        limit = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+        kept = spark.table(name).where((F.col("day") == F.lit(last).cast("date")) & (F.col(time_col) > limit))
+        kept.drop("day").write.partitionBy(BATCH).parquet(root)
+    left = set(_child_dirs(spark, root))
+    for p in held:
+        spec = f"`day`='{p['day']}', `{BATCH}`={p[BATCH]}"
+        if p["day"] == last and f"{BATCH}={p[BATCH]}" in left:
+            spark.sql(f"ALTER TABLE `{name}` PARTITION ({spec}) SET LOCATION '{root}/{BATCH}={p[BATCH]}'")
+        elif p["day"] <= last:
+            spark.sql(f"ALTER TABLE `{name}` DROP PARTITION ({spec})")
     spark.catalog.refreshTable(name)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanfold.functions.time import floor_div
-from spanfold.operators.lateness import DEFAULT_LATENESS_MS, closing_times
+from spanfold.operators.lateness import BROADCAST_WINDOWS, DEFAULT_LATENESS_MS, closing_times
 from spanfold.operators.partials import PARTIAL_COLUMNS, merged_partials
 
 
@@ -151,7 +151,8 @@ class ClosedWindowRollup:
 
         closes = closing_times(rows, event_ms="min_ms", arrival=self.arrival, window_ms=w,
                                lateness_ms=lat, extra_windows=open_prev,
-                               unit_span=self._unit_span(rows, max_prev))
+                               unit_span=self._unit_span(rows, max_prev)).persist()
+        few = closes.count() <= BROADCAST_WINDOWS  # one row per window; live traffic has few, each with many rows
         arrival_type = rows.schema[self.arrival].dataType
         fresh = rows.select(*self.dims, floor_div("min_ms", w).alias("_window"), self.arrival,
                             *PARTIAL_COLUMNS, F.lit(False).alias("_held"))
@@ -159,7 +160,7 @@ class ClosedWindowRollup:
             fresh = fresh.unionByName(open_prev.select(
                 *self.dims, "_window", F.lit(None).cast(arrival_type).alias(self.arrival), *PARTIAL_COLUMNS,
                 F.lit(True).alias("_held")))
-        judged = fresh.join(closes, "_window", "left")
+        judged = fresh.join(F.broadcast(closes) if few else closes, "_window", "left")
         on_time = F.col("closed_at").isNull() | (F.col(self.arrival) <= F.col("closed_at"))
         if max_prev is not None:
             on_time = on_time & ((F.col("_window") + 1) * F.lit(w) + F.lit(lat) > F.lit(max_prev))
@@ -181,6 +182,7 @@ class ClosedWindowRollup:
         state.write.parquet(target)
         self._forget_superseded(spark, batch_id, target)
         merged.unpersist()
+        closes.unpersist()
         rows.unpersist()
         batch.unpersist()
         if prev is not None:

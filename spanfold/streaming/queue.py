@@ -2,8 +2,9 @@
 
 Both give the same columns: ``kafka_partition, kafka_offset, topic,
 kafka_timestamp, msg_key, value``. Redelivered records (same topic, partition
-and offset) are dropped within a watermark on the append time, so the
-deduplication state stays bounded.
+and offset) are dropped within a day of the first reading, so the
+deduplication state stays bounded. A record's own append time plays no part: one
+that was appended long before its neighbours is read like any other.
 
 Starting at the latest offsets follows Kafka's rule: when the query has no
 checkpoint yet, the current end offset of every partition is recorded in the
@@ -55,9 +56,13 @@ def file_queue(spark: SparkSession, path: str, *, checkpoint: str, starting: str
     return stream
 
 
-def deduplicated(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Drop redelivered records, keeping state only within ``delay`` of the append time."""
-    return stream.withWatermark("kafka_timestamp", delay).dropDuplicatesWithinWatermark(QUEUE_KEY)
+def deduplicated(stream: DataFrame, delay: str = "1 day") -> DataFrame:
+    """Drop records read before, remembering positions for ``delay`` after they were read.
+
+    The watermark runs on the time of reading, which never goes back, so no record counts as late.
+    """
+    read = stream.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", delay)
+    return read.dropDuplicatesWithinWatermark(QUEUE_KEY).drop("_read_at")
 
 
 def positions(stream: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from spanfold.plans.messages import (
 )
 from spanfold.sinks.tables import SHIPPED_ORDER
 from spanfold.spec import RollupSpec, shipped_spec
-from spanfold.streaming.batch_tables import ensure_batch_table, write_batch
+from spanfold.streaming.batch_tables import ensure_batch_table, expire_batches, write_batch
 from spanfold.streaming.closed_windows import ClosedWindowRollup
 from spanfold.streaming.queue import deduplicated
 
@@ -67,9 +67,7 @@ class SpanRollupStream:
             decoded.unpersist()
             self._decoded = None
         if self.as_of is not None and spec.ttl_days is not None:
-            from spanfold.sinks.tables import expire
-
-            expire(self.spark, self.table, self.as_of, spec.ttl_days)
+            expire_batches(self.spark, self.table, self.as_of, spec.ttl_days, spec.db_fields[0].name)
 
     def handler(self) -> ClosedWindowRollup:
         spec = self._spec()

@@ -47,13 +47,13 @@ def test_strict_long(spark, text, want):
 def test_json_path_text_needs_a_whole_object(spark):
     # Made-up span records for the test, including broken ones.
     docs = ['{"service":"api","count":2}', '{"v":2.5}', '{"v":" 2 "}', '{"v":null}', '{"v":1',
-            '[1,2]', None, '{"a":{"b":7}}']
+            '[1,2]', None, '{"a":{"b":7}}', '{"v":1} junk', '{"v":1},5] x', '{"v":1}] x', ' {"v":3} ']
     df = spark.createDataFrame([(d,) for d in docs], "doc string")
     rows = df.select(json_path_text("doc", "$.count").alias("c"), json_path_text("doc", "$.v").alias("v"),
                      json_path_text("doc", "a.b").alias("ab")).collect()
-    assert [r.c for r in rows] == ["2", None, None, None, None, None, None, None]
-    assert [r.v for r in rows] == [None, "2.5", " 2 ", None, None, None, None, None]
-    assert [r.ab for r in rows] == [None] * 7 + ["7"]
+    assert [r.c for r in rows] == ["2"] + [None] * 11
+    assert [r.v for r in rows] == [None, "2.5", " 2 ", *[None] * 8, "3"]
+    assert [r.ab for r in rows] == [None] * 7 + ["7"] + [None] * 4
 
 
 def test_paths():
@@ -61,5 +61,5 @@ def test_paths():
     assert normalize_path("") == ""
     for ok in ("$.service", "$['http.method']", "$.a[0]", "$.peer.port", "count"):
         assert is_supported_path(ok), ok
-    for bad in ("$..service", "$.*", "$.a[-1]", "$.a[0:2]", "$.a[?(@.b)]", "$.length()", "$"):
+    for bad in ("$..service", "$.*", "$.a[-1]", "$.a[0:2]", "$.a[?(@.b)]", "$.length()", "$.keys(1)", "$.concat($.a,$.b)", "$"):
         assert not is_supported_path(bad), bad

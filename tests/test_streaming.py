@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 
+from spanfold.streaming import batch_tables
 from spanfold.streaming import queue as q
 from spanfold.streaming.span_rollup import SpanRollupStream, run_until_caught_up
 from spanfold.session import unique_name
@@ -129,3 +130,40 @@ def test_any_spec_streams_as_its_batch_form(spark, method, path):
     want = spark_rows(closed_window_series(spark, records, spec))
     assert sum(want.values()) > 0
     assert spark_rows(job.results()) == want
+
+
+def _queue_rows(spark, appended):
+    return spark.createDataFrame([(p, o, "t", t, None, bytearray(b"x")) for p, o, t in appended],
+                                 "kafka_partition int, kafka_offset long, topic string, t string, msg_key binary, "
+                                 "value binary").selectExpr("kafka_partition", "kafka_offset", "topic",
+                                                            "timestamp(t) kafka_timestamp", "msg_key", "value")
+
+
+def test_records_of_a_lagging_partition_are_delivered_once(spark, tmp_path):
+    """Partition 1 is half an hour behind; a copy is redelivered after a restart."""
+    batches = [[(0, 1, "2024-03-04 10:00:00"), (0, 2, "2024-03-04 10:30:00")],
+               [(1, 1, "2024-03-04 10:00:00"), (0, 2, "2024-03-04 10:30:00"), (1, 2, "2024-03-04 10:01:00")],
+               [(1, 2, "2024-03-04 10:01:00"), (1, 3, "2024-03-04 10:02:00"), (0, 3, "2024-03-04 11:00:00")]]
+    for i, rows in enumerate(batches):
+        _queue_rows(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/queue/{i}")
+        stream = q.file_queue(spark, f"{tmp_path}/queue/*", checkpoint=f"{tmp_path}/ckpt", files_per_batch=1)
+        (q.positions(q.deduplicated(stream)).writeStream.format("parquet")
+         .option("checkpointLocation", f"{tmp_path}/ckpt").option("path", f"{tmp_path}/out")
+         .trigger(availableNow=True).start().awaitTermination())
+    got = sorted((r[0], r[1]) for r in spark.read.parquet(f"{tmp_path}/out").select(
+        "kafka_partition", "kafka_offset").collect())
+    assert got == [(0, 1), (0, 2), (0, 3), (1, 1), (1, 2), (1, 3)]
+
+
+def test_batch_table_reopens_and_expires(spark, tmp_path):
+    columns, location = (("timestamp", "timestamp_ntz"), ("service", "string"), ("count", "bigint")), f"{tmp_path}/t"
+    batch_tables.ensure_batch_table(spark, "first_open", location, columns, by_day=True)
+    rows = spark.sql("SELECT CAST(d AS timestamp_ntz) timestamp, 's' service, 1L count FROM VALUES ('2024-03-01 10:00:00'), "
+                     "('2024-03-02 10:00:00'), ('2024-03-02 20:00:00'), ('2024-03-05 10:00:00') AS t(d)")
+    batch_tables.write_batch(rows, "first_open", 0, by_day=True, order_by=["service", "timestamp desc"])
+    batch_tables.write_batch(rows, "first_open", 0, by_day=True, order_by=["service", "timestamp desc"])
+    batch_tables.ensure_batch_table(spark, "reopened", location, columns, by_day=True)
+    assert spark.table("first_open").count() == spark.table("reopened").count() == 4
+    batch_tables.expire_batches(spark, "reopened", "2024-03-09 10:00:00", 7)
+    assert [str(r[0]) for r in spark.table("reopened").select("timestamp").orderBy("timestamp").collect()] == [
+        "2024-03-02 20:00:00", "2024-03-05 10:00:00"]
