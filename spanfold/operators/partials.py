@@ -15,9 +15,14 @@ from spanfold.functions.time import truncating_div
 PARTIAL_COLUMNS = ("n", "sum_v", "min_v", "max_v", "first_v", "first_at", "min_ms", "max_ms")
 
 
-def partial_aggregates(measure: Column, order: Column, event_ms: Column) -> list[Column]:
+def partial_aggregates(measure: Column, order: Column | None, event_ms: Column) -> list[Column]:
     """Row-level aggregates: count, sum/min/max of the measure, the measure of the
-    earliest row by ``order``, and the event-time bounds."""
+    earliest row by ``order``, and the event-time bounds.
+
+    Only the ``first`` method needs an order. Without one every aggregate is a number, so
+    rows are aggregated by hash and not sorted.
+    """
+    order = F.lit(None).cast("bigint") if order is None else order
     return [
         F.count(F.lit(1)).alias("n"),
         F.sum(measure).alias("sum_v"),

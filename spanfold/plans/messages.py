@@ -19,10 +19,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanfold.functions.time import floor_div, wall_clock
+from spanfold.functions.time import epoch_ms_of_ntz, floor_div, ms_to_timestamp, truncating_div, wall_clock
 from spanfold.operators.flatten import span_rows
 from spanfold.operators.partials import identical_copies, merged_partials, method_value, partial_aggregates
 from spanfold.operators.spec_rollup import dimension_names, record_measure, record_text
+from spanfold.plans.traces import log_line
 from spanfold.session import read_table, unique_name, work_dir
 from spanfold.sinks import tables
 from spanfold.sinks.conform import conform
@@ -87,7 +88,7 @@ def record_partials(decoded: DataFrame, unit_ms: int, spec: RollupSpec | None =
     order = F.struct("kafka_timestamp", "kafka_partition", "kafka_offset", "resource_index", "scope_index",
                      "span_index")
     unit = floor_div("event_ms", unit_ms).alias("_unit")
-    aggs = partial_aggregates(F.col("_m"), order, F.col("event_ms"))
+    aggs = partial_aggregates(F.col("_m"), order if spec.method == "first" else None, F.col("event_ms"))
     if deduplicated:
         return spans.groupBy("kafka_timestamp", *dims, unit).agg(*aggs)
     per_copy = spans.groupBy(*QUEUE_KEY, "_copy", "kafka_timestamp", *dims, unit).agg(*aggs)
@@ -103,6 +104,13 @@ def spec_series(windows: DataFrame, spec: RollupSpec | None = None) -> DataFrame
     return conform(out, spec)
 
 
+def result_log_lines(windows: DataFrame, spec: RollupSpec | None = None) -> DataFrame:
+    """One log line per folded window, with the aggregate before any rate division."""
+    spec = spec or shipped_spec()
+    total = F.col("sum_v") if spec.method in ("avg", "rate") else method_value(spec.method, spec.window_seconds)
+    return windows.select(log_line(F.col("dim0"), F.col("min_ms"), total).alias("line"))
+
+
 def result_columns(spec: RollupSpec | None = None) -> tuple[tuple[str, str], ...]:
     spec = spec or shipped_spec()
     return tuple((d.name, d.spark_type) for d in spec.db_fields)
@@ -164,26 +172,33 @@ SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_timestamp, value AS
 FROM span_messages WHERE value IS NULL"""
 
 
-def closed_window_series(spark: SparkSession, records: DataFrame, spec: RollupSpec | None = None) -> DataFrame:
-    """The spec's series with the lateness rule, over records in append-time order.
-
-    The batch form of the streaming job: a span is dropped when a span appended
-    strictly earlier reached its window end plus ten seconds, and only windows
-    that close within the records are returned.
-    """
+def judged_partials(spark: SparkSession, records: DataFrame, spec: RollupSpec) -> DataFrame:
+    """Partial rows of all records with their ``_window``, when it closed, and whether they came too ``late``."""
     from spanfold.operators.lateness import apply_closing
     from spanfold.session import checkpoint_dir
 
-    spec = spec or shipped_spec()
     w = spec.window_seconds * 1000
     checkpoint_dir(spark)
     # The partials feed both the close times and the row join: decode once, keep the small rows.
     parts = record_partials(decode_queue(records), math.gcd(w, LATENESS_MS), spec).checkpoint(eager=True)
-    judged = apply_closing(parts, event_ms="min_ms", arrival="kafka_timestamp", window_ms=w,
-                           lateness_ms=LATENESS_MS)
+    return apply_closing(parts, event_ms="min_ms", arrival="kafka_timestamp", window_ms=w, lateness_ms=LATENESS_MS)
+
+
+def kept_series(judged: DataFrame, spec: RollupSpec) -> DataFrame:
+    """The spec's series over the rows in time, for windows that closed."""
     kept = judged.where(~F.col("late") & F.col("closed_at").isNotNull())
-    windows = kept.groupBy(*dimension_names(spec), "_window").agg(*merged_partials())
-    return spec_series(windows, spec)
+    return spec_series(kept.groupBy(*dimension_names(spec), "_window").agg(*merged_partials()), spec)
+
+
+def closed_window_series(spark: SparkSession, records: DataFrame, spec: RollupSpec | None = None) -> DataFrame:
+    """The spec's series with the lateness rule, over records in append-time order.
+
+    The batch form of the streaming job: a span is dropped when a span appended
+    strictly earlier reached its window end plus ten seconds, and only windows
+    that close within the records are returned.
+    """
+    spec = spec or shipped_spec()
+    return kept_series(judged_partials(spark, records, spec), spec)
 
 
 def closed_window_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,6 +206,39 @@ def closed_window_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return closed_window_series(spark, read_table(spark, tables_dir, "span_messages"))
 
 
+def late_repairs(judged: DataFrame) -> DataFrame:
+    """Windows of the shipped series that late spans belong to: the row stored for each, and the right one.
+
+    ``stored_timestamp`` and ``stored_count`` are null where all spans of the window were late.
+    """
+    seconds = SHIPPED_WINDOW_MS // 1000
+    in_time = ~F.col("late")
+    found = judged.groupBy(F.col("dim0").alias("service"), "_window").agg(
+        F.min(F.when(in_time, F.col("min_ms"))).alias("stored_ms"), F.sum(F.when(in_time, F.col("sum_v"))).alias("stored_v"),
+        F.min("min_ms").alias("ms"), F.sum("sum_v").alias("v"), F.sum(F.when(~in_time, F.col("n"))).alias("late_spans"))
+    return found.where("late_spans > 0").select(
+        "service", ms_to_timestamp(F.col("_window") * F.lit(SHIPPED_WINDOW_MS)).alias("window_start"),
+        wall_clock("stored_ms").alias("stored_timestamp"), truncating_div("stored_v", seconds).alias("stored_count"),
+        wall_clock("ms").alias("timestamp"), truncating_div("v", seconds).alias("count"), "late_spans")
+
+
+def repair_late_windows(repairs: DataFrame, table: str) -> None:
+    """Put the right rows in place of those stored for the same service and window; running it again changes nothing."""
+    window = floor_div(epoch_ms_of_ntz("timestamp"), SHIPPED_WINDOW_MS)  # the fixed offset is whole windows
+    tables.upsert(repairs.select("timestamp", "service", "count"), table, [F.col("service"), window])
+
+
+def late_span_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the shipped series as the stream leaves it, then correct the windows that miss late spans."""
+    name = unique_name("repaired")
+    tables.ensure_table(spark, name, work_dir(spark, "repaired"))
+    judged = judged_partials(spark, read_table(spark, tables_dir, "span_messages"), shipped_spec())
+    tables.append(kept_series(judged, shipped_spec()), name)
+    repairs = late_repairs(judged).checkpoint()
+    repair_late_windows(repairs, name)
+    return repairs
+
+
 def otlp_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each queued record once, decoded into nested trace rows (null when undecodable), with its
     resource and span counts."""

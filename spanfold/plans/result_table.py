@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanfold.functions.time import epoch_ms_of_ntz, wall_clock
 from spanfold.plans.traces import shipped_spec_backfill_job
-from spanfold.session import read_table, unique_name, work_dir
+from spanfold.session import checkpoint_dir, read_table, unique_name, work_dir
 from spanfold.sinks import shards, tables
 
 
@@ -52,6 +53,38 @@ def sharded_write_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shards.read_shards(spark, paths).select("shard", "timestamp", "service", "count")
 
 
+ARCHIVE_COLUMNS = (("service", "string"), ("hour", "timestamp_ntz"), ("points", "bigint"), ("total", "bigint"),
+                   ("peak", "bigint"))
+
+
+def hourly_archive(points: DataFrame) -> DataFrame:
+    """One row per service and wall-clock hour; rows stored again after a retry, on any shard, count once."""
+    ms = epoch_ms_of_ntz("timestamp")
+    hour = wall_clock(ms - F.pmod(ms, F.lit(3_600_000)), 0)
+    once = points.select("timestamp", "service", "count").distinct()
+    return once.groupBy("service", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("points"), F.sum("count").alias("total"), F.max("count").alias("peak"))
+
+
+def store_archive(points: DataFrame, name: str) -> None:
+    """Put the archive rows of the hours in ``points`` into the archive table, in place of earlier ones."""
+    checkpoint_dir(points.sparkSession)
+    tables.upsert(hourly_archive(points).checkpoint(), name, [F.col("service"), F.col("hour")],
+                  ("service", "-toUnixTimestamp(hour)"), time_col="hour")
+
+
+def series_hourly_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored series by service and hour, in a table of its own that never expires."""
+    name = new_result_table(spark, "hourly_archive", ARCHIVE_COLUMNS)
+    store_archive(series_points(spark, tables_dir), name)
+    return spark.table(name).select([n for n, _ in ARCHIVE_COLUMNS])
+
+
+SERIES_HOURLY_ARCHIVE_SQL = """
+SELECT service, date_trunc('hour', "timestamp") AS "hour", count(*) AS points, CAST(sum("count") AS BIGINT) AS total,
+       max("count") AS peak
+FROM (SELECT DISTINCT "timestamp", service, "count" FROM series_points) p GROUP BY 1, 2"""
+
 DAY_PARTITIONS_SQL = """
 SELECT CAST("timestamp" AS DATE) AS day, count(*) AS "rows" FROM series_points GROUP BY 1"""
 

@@ -163,8 +163,7 @@ def window_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def window_first_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``db.rows`` of the first span to arrive (by ``ingested_at``) per service and minute."""
     df = _measured(spark, tables_dir, DB_ROWS_PATH)
-    arrival = F.struct(F.col("ingested_at"), F.col("v"))
-    return _service_window_value(df, "first", arrival=arrival)
+    return _service_window_value(df, "first", arrival=F.col("ingested_at"))
 
 
 def window_earliest_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:

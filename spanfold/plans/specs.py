@@ -12,14 +12,16 @@ pre-aggregate is exact for sum, min, max, rate and first.
 from __future__ import annotations
 
 import math
+import re
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanfold.functions.time import ms_to_timestamp, truncating_div, wall_clock
-from spanfold.operators.flatten import span_rows
+from spanfold.functions.json_paths import strict_long
+from spanfold.functions.time import event_ms, floor_div, truncating_div, wall_clock
+from spanfold.operators.flatten import RECORD_COUNT, flatten_spans, span_rows
 from spanfold.operators.spec_rollup import record_measure, record_text
 from spanfold.session import read_table, work_dir
 from spanfold.spec import RollupSpec, SpecError, parse_spec
@@ -132,3 +134,56 @@ def multi_spec_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     spans = span_rows(read_table(spark, tables_dir, "trace_batches"), ["batch_id", "received_at"])
     return multi_spec_rollup(read_table(spark, tables_dir, "rollup_specs"), spans,
                              work_dir(spark, "multi-spec"))
+
+
+#: Keys of the wide span record, which has more to group by and to measure than the shipped one.
+WIDE_RECORD = ("service", "count", "name", "kind", "duration_ns")
+_WIDE_KEY = re.compile(rf"""\$(?:\.|\[\s*['"])({'|'.join(WIDE_RECORD)})(?:['"]\s*\])?""")
+
+
+def wide_spans(batches: DataFrame) -> DataFrame:
+    """Spans with the columns of WIDE_RECORD, ``event_ms`` and ``arrival``; unset texts are empty, unset numbers 0."""
+    def number(field: str) -> Column:
+        return F.coalesce(F.col(f"span.{field}").cast("bigint"), F.lit(0))
+
+    start = number("start_time_unix_nano")
+    return flatten_spans(batches, ["batch_id", "received_at"]).select(
+        "service", F.lit(RECORD_COUNT).cast("bigint").alias("count"), F.coalesce("span.name", F.lit("")).alias("name"),
+        number("kind").alias("kind"), (number("end_time_unix_nano") - start).alias("duration_ns"),
+        event_ms(start).alias("event_ms"),
+        F.struct("received_at", "batch_id", "resource_index", "scope_index", "span_index").alias("arrival"))
+
+
+def wide_text(path: str) -> Column:
+    """Text at ``path`` of the wide span record."""
+    key = _WIDE_KEY.fullmatch(path)
+    return F.col(key[1]).cast("string") if key else F.get_json_object(F.to_json(F.struct(*WIDE_RECORD)), path)
+
+
+def first_measures(spans: DataFrame, specs: list[tuple[int, RollupSpec]]) -> DataFrame:
+    """For each spec, the measure of the first span to arrive by its dimensions and window.
+
+    All specs share one pass over ``spans`` and one shuffle. A spec that any span fails has no rows.
+    """
+    def values(spec_id: int, spec: RollupSpec) -> Column:
+        path = spec.measure.path
+        return F.struct(F.lit(spec_id).cast("bigint").alias("spec_id"),
+                        F.array(*(wide_text(f.path) for f in spec.dimensions)).cast("array<string>").alias("dims"),
+                        (strict_long(wide_text(path)) if path else F.lit(1).cast("bigint")).alias("m"),
+                        floor_div("event_ms", spec.window_seconds * 1000).alias("window"))
+
+    rows = spans.select("event_ms", "arrival", F.explode(F.array(*(values(*s) for s in specs))).alias("r"))
+    failed = F.col("m").isNull() | F.exists("dims", lambda d: d.isNull())
+    series = rows.select("event_ms", "arrival", "r.*").groupBy("spec_id", "dims", "window").agg(
+        F.min("event_ms").alias("ms"), F.min_by("m", "arrival").alias("value"), F.max(failed).alias("failed"))
+    void = series.where("failed").select("spec_id").distinct()
+    return series.join(F.broadcast(void), "spec_id", "left_anti").select(
+        "spec_id", wall_clock("ms").alias("timestamp"), "dims", "value")
+
+
+def multi_spec_first_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid stored spec over the wide span record whose method is ``first``, as one series each."""
+    specs = [s for s in valid_specs(read_table(spark, tables_dir, "wide_specs")) if s[1].method == "first"]
+    if not specs:
+        return spark.createDataFrame([], "spec_id bigint, timestamp timestamp_ntz, dims array<string>, value bigint")
+    return first_measures(wide_spans(read_table(spark, tables_dir, "trace_batches")), specs)

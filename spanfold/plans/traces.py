@@ -7,7 +7,9 @@ shipped five-second rate series as a batch backfill.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanfold.operators.flatten import (
@@ -76,19 +78,22 @@ def shipped_spec_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return backfill(trace_spans(spark, tables_dir))
 
 
+def log_line(service: Column, earliest_ms: Column, total: Column) -> Column:
+    """``<record>, time: <UTC yyyy-MM-dd HH:mm:ss>, count: <total>``."""
+    return F.concat(span_record_json(service), F.lit(", time: "), wall_clock(earliest_ms, 0).cast("string"),
+                    F.lit(", count: "), total.cast("string"))
+
+
 def log_lines(spans: DataFrame, spec: RollupSpec | None = None) -> DataFrame:
     """One line per result: '<record>, time: <UTC yyyy-MM-dd HH:mm:ss>, count: <sum>'.
 
     The count is the aggregate before the rate division, as the service logs it.
     """
     spec = spec or shipped_spec()
+    if spec.method in ("avg", "rate"):
+        spec = replace(spec, measure=replace(spec.measure, method="sum"))
     r = spec_rollup(spans, spec)
-    pre_division = F.col("spans") * F.lit(RECORD_COUNT)
-    if spec.method not in ("avg", "rate"):
-        pre_division = F.col("value")
-    t = wall_clock("earliest_ms", 0).cast("string")
-    return r.select(F.concat(span_record_json(F.col("dim0")), F.lit(", time: "), t,
-                             F.lit(", count: "), pre_division.cast("string")).alias("line"))
+    return r.select(log_line(F.col("dim0"), F.col("earliest_ms"), F.col("value")).alias("line"))
 
 
 def log_lines_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

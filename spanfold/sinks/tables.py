@@ -144,7 +144,7 @@ def _point_day(spark: SparkSession, name: str, day: str, location: str, exists:
 
 
 def replace_days(df: DataFrame, name: str, order_by: Sequence[str] = SHIPPED_ORDER,
-                 only_days: Sequence[str] | None = None) -> list[str]:
+                 only_days: Sequence[str] | None = None, time_col: str = "timestamp") -> list[str]:
     """Replace whole days of the table with the rows of ``df``.
 
     The rows are written once, sorted, under a fresh folder; then each day's
@@ -153,7 +153,7 @@ def replace_days(df: DataFrame, name: str, order_by: Sequence[str] = SHIPPED_ORD
     """
     spark = df.sparkSession
     cols = [f.name for f in spark.table(name).schema.fields]
-    staged = with_day(df)
+    staged = with_day(df, time_col)
     if only_days is not None:
         staged = staged.where(F.col(DAY).cast("string").isin(list(only_days)))
     root = _fresh_version_dir(spark, name)
@@ -171,8 +171,25 @@ def replace_days(df: DataFrame, name: str, order_by: Sequence[str] = SHIPPED_ORD
     return targets
 
 
+def upsert(df: DataFrame, name: str, keys: Sequence[Column], order_by: Sequence[str] = SHIPPED_ORDER,
+           time_col: str = "timestamp") -> list[str]:
+    """Store the rows of ``df`` in place of stored rows of the same day that are equal in ``keys``.
+
+    Other rows stay as they are, and only days that ``df`` has rows for are rewritten. ``df`` is read
+    several times, so it should be checkpointed or read from a table. Returns the days rewritten.
+    """
+    spark = df.sparkSession
+    touched = sorted(str(r[0]) for r in with_day(df, time_col).select(DAY).distinct().collect())
+    if not touched:
+        return []
+    fresh = df.select(F.struct(*keys).alias("_key")).distinct()
+    stored = spark.table(name).where(F.col(DAY).isin([F.lit(d).cast("date") for d in touched])).drop(DAY)
+    kept = stored.withColumn("_key", F.struct(*keys)).join(fresh, "_key", "left_anti").drop("_key")
+    return replace_days(kept.unionByName(df), name, order_by, only_days=touched, time_col=time_col)
+
+
 def compact(spark: SparkSession, name: str, order_by: Sequence[str] = SHIPPED_ORDER,
-            rows_per_file: int = 1_000_000) -> list[str]:
+            rows_per_file: int = 1_000_000, time_col: str = "timestamp") -> list[str]:
     """Rewrite every day into few files sorted by ``order_by``; rows are unchanged."""
     table = spark.table(name)
     total = table.count()
@@ -180,7 +197,7 @@ def compact(spark: SparkSession, name: str, order_by: Sequence[str] = SHIPPED_OR
     root = _fresh_version_dir(spark, name)
     cols = [f.name for f in table.schema.fields]
     day_list = sorted(str(r[0]) for r in table.select(DAY).distinct().collect())
-    storage_order(with_day(table.drop(DAY)), order_by, n).select(*cols).write \
+    storage_order(with_day(table.drop(DAY), time_col), order_by, n).select(*cols).write \
         .option("maxRecordsPerFile", rows_per_file).partitionBy(DAY).parquet(root)
     present = set(days(spark, name))
     swapped = []
@@ -211,7 +228,7 @@ def expire(spark: SparkSession, name: str, as_of: str, ttl_days: int | None,
         keep = (spark.table(name).where(F.col(DAY) == F.lit(cutoff_day).cast("date"))
                 .where(F.col(time_col) > F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
                 .drop(DAY))
-        replace_days(keep, name, order_by, only_days=[cutoff_day])
+        replace_days(keep, name, order_by, only_days=[cutoff_day], time_col=time_col)
         rewritten.append(cutoff_day)
     spark.catalog.refreshTable(name)
     return {"dropped": dropped, "rewritten": rewritten}

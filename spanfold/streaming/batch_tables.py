@@ -1,18 +1,24 @@
-"""Idempotent per-micro-batch writes to catalog tables.
+"""Idempotent per-micro-batch writes to catalog tables, and their upkeep.
 
 A micro-batch may be replayed after a failure. Each attempt writes its files to
 a fresh folder ``_batches/<batch_id>/<attempt>/`` and then points the table's
 partitions for that batch at it, one catalog operation per partition. A replay
 repoints the same partitions at its own, identical output, so every batch is
-stored exactly once and nothing is ever deleted. A table opened at its location
-in a new process, whose catalog does not know it, takes one finished attempt of
-every batch.
+stored exactly once and nothing is ever deleted.
+
+Upkeep removes expired rows and rewrites days that many batches have written to.
+It ends with a listing, ``_upkeep/<version>/parts``, of the folders that hold the
+rows of all batches up to then. A table opened at its location in a new process
+takes the newest finished listing and one finished attempt of every later batch,
+so it finds all of an upkeep's work or none of it.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +27,16 @@ from spanfold.session import path_exists
 from spanfold.sinks.tables import storage_order, table_location, with_day
 
 BATCH = "batch_id"
+UPKEEP = "_upkeep"
+LISTING = "through bigint, day string, batch_id bigint, path string"
+
+
+class Part(NamedTuple):
+    """A folder with rows of one batch, or of one upkeep (numbered below 0), and of one day if stored by day."""
+
+    day: str | None
+    batch_id: int
+    path: str
 
 
 def ensure_batch_table(spark: SparkSession, name: str, location: str,
@@ -37,12 +53,44 @@ def ensure_batch_table(spark: SparkSession, name: str, location: str,
     part_names = (["`day`"] if by_day else []) + [f"`{BATCH}`"]
     spark.sql(f"CREATE TABLE `{name}` ({cols}, {', '.join(parts)}) USING parquet "
               f"PARTITIONED BY ({', '.join(part_names)}) LOCATION '{location}'")
+    _add_parts(spark, name, _stored_parts(spark, location.rstrip("/"), by_day)[1])
+
+
+def _finished_batches(spark: SparkSession, location: str, after: int) -> dict[int, str]:
+    """The folder of one finished attempt of every batch later than ``after``."""
+    found = {}
     for batch in _child_dirs(spark, f"{location}/_batches"):
-        for attempt in _child_dirs(spark, f"{location}/_batches/{batch}"):
-            root = f"{location}/_batches/{batch}/{attempt}"
-            if path_exists(spark, f"{root}/_SUCCESS"):
-                _attach(spark, name, int(batch), root, by_day)
-                break
+        if int(batch) > after:
+            attempts = (f"{location}/_batches/{batch}/{a}" for a in _child_dirs(spark, f"{location}/_batches/{batch}"))
+            done = next((a for a in attempts if path_exists(spark, f"{a}/_SUCCESS")), None)
+            if done:
+                found[int(batch)] = done
+    return found
+
+
+def _newest_listing(spark: SparkSession, location: str) -> DataFrame | None:
+    for version in sorted(map(int, _child_dirs(spark, f"{location}/{UPKEEP}")), reverse=True):
+        if path_exists(spark, f"{location}/{UPKEEP}/{version}/parts/_SUCCESS"):
+            return spark.read.schema(LISTING).parquet(f"{location}/{UPKEEP}/{version}/parts")
+    return None
+
+
+def _covered_batch(spark: SparkSession, location: str) -> int:
+    """The last batch whose rows an upkeep has taken over; -1 before the first upkeep."""
+    listing = _newest_listing(spark, location)
+    return -1 if listing is None else listing.where("path IS NULL").first()["through"]
+
+
+def _stored_parts(spark: SparkSession, location: str, by_day: bool) -> tuple[int, list[Part]]:
+    """The last finished batch, and every part that holds rows of the table."""
+    listing = _newest_listing(spark, location)
+    rows = [] if listing is None else listing.collect()
+    through = rows[0]["through"] if rows else -1
+    parts = [Part(r["day"], r[BATCH], f"{location}/{r['path']}") for r in rows if r["path"]]
+    for batch, root in _finished_batches(spark, location, through).items():
+        parts += _parts_of(spark, root, batch, by_day)
+        through = max(through, batch)
+    return through, parts
 
 
 def write_batch(df: DataFrame, name: str, batch_id: int, by_day: bool,
@@ -58,44 +106,74 @@ def write_batch(df: DataFrame, name: str, batch_id: int, by_day: bool,
         ordered.select(*cols, "day").write.partitionBy("day").parquet(root)
     else:
         df.select(*cols).write.parquet(root)
-    _attach(spark, name, batch_id, root, by_day)
+    if batch_id > _covered_batch(spark, table_location(spark, name).rstrip("/")):  # else a replay of stored rows
+        _add_parts(spark, name, _parts_of(spark, root, batch_id, by_day))
     spark.catalog.refreshTable(name)
 
 
-def _attach(spark: SparkSession, name: str, batch_id: int, root: str, by_day: bool) -> None:
-    """Point the table's partitions of one batch at the files of an attempt."""
-    if by_day:
-        found = sorted(d.split("=", 1)[1] for d in _child_dirs(spark, root) if d.startswith("day="))
-        targets = [(f"`day`='{d}', `{BATCH}`={batch_id}", f"{root}/day={d}") for d in found]
-    else:
-        targets = [(f"`{BATCH}`={batch_id}", root)]
-    for spec, loc in targets:
-        spark.sql(f"ALTER TABLE `{name}` ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{loc}'")
-        spark.sql(f"ALTER TABLE `{name}` PARTITION ({spec}) SET LOCATION '{loc}'")
+def _parts_of(spark: SparkSession, root: str, batch_id: int, by_day: bool) -> list[Part]:
+    """The parts that an attempt wrote under ``root``."""
+    if not by_day:
+        return [Part(None, batch_id, root)]
+    return [Part(d.split("=", 1)[1], batch_id, f"{root}/{d}") for d in sorted(_child_dirs(spark, root))
+            if d.startswith("day=")]
+
 
+def _partition(day: str | None, batch_id: int) -> str:
+    return (f"`day`='{day}', " if day else "") + f"`{BATCH}`={batch_id}"
 
-def expire_batches(spark: SparkSession, name: str, as_of: str, ttl_days: int, time_col: str = "timestamp") -> None:
-    """Leave rows with ``time_col + ttl_days <= as_of`` out of a table partitioned by day and batch.
 
-    Whole days go from the catalog. Of the day that the limit falls in, the rows to keep are written anew.
-    Files stay where they are, so a table opened in a new process must be expired again.
+def _add_parts(spark: SparkSession, name: str, parts: list[Part]) -> None:
+    """Point the table's partitions at the parts' folders."""
+    for part in parts:
+        spec = _partition(part.day, part.batch_id)
+        spark.sql(f"ALTER TABLE `{name}` ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{part.path}'")
+        spark.sql(f"ALTER TABLE `{name}` PARTITION ({spec}) SET LOCATION '{part.path}'")
+
+
+def upkeep(spark: SparkSession, name: str, order_by: Sequence[str], *, time_col: str = "timestamp",
+           as_of: str | None = None, ttl_days: int | None = None, compact: bool = True,
+           rows_per_file: int = 1_000_000) -> list[str]:
+    """Expire and compact a table partitioned by day and batch; returns the days rewritten.
+
+    With ``as_of`` and ``ttl_days``, rows with ``time_col + ttl_days <= as_of`` go for good: whole days
+    leave the table, and the day that the limit falls in is written without them. With ``compact``, every
+    day that several batches wrote to becomes few files in ``order_by`` order; other days are not touched.
+    Batches that finish meanwhile keep their own parts. Files no longer used stay on disk, so running
+    readers are not disturbed. Run it between two batches of the stream or while the stream is stopped.
     """
-    cutoff = spark.sql(f"SELECT TIMESTAMP_NTZ'{as_of}' - INTERVAL {int(ttl_days)} DAYS AS c").first()["c"]
-    last = cutoff.date().isoformat()
-    held = [dict(p.split("=", 1) for p in r[0].split("/")) for r in spark.sql(f"SHOW PARTITIONS `{name}`").collect()]
-    root = f"{table_location(spark, name).rstrip('/')}/_kept/{uuid.uuid4().hex}"
-    if any(p["day"] == last for p in held):
-        limit = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
-        kept = spark.table(name).where((F.col("day") == F.lit(last).cast("date")) & (F.col(time_col) > limit))
-        kept.drop("day").write.partitionBy(BATCH).parquet(root)
-    left = set(_child_dirs(spark, root))
-    for p in held:
-        spec = f"`day`='{p['day']}', `{BATCH}`={p[BATCH]}"
-        if p["day"] == last and f"{BATCH}={p[BATCH]}" in left:
-            spark.sql(f"ALTER TABLE `{name}` PARTITION ({spec}) SET LOCATION '{root}/{BATCH}={p[BATCH]}'")
-        elif p["day"] <= last:
+    location = table_location(spark, name).rstrip("/")
+    through, parts = _stored_parts(spark, location, by_day=True)
+    limit, last = None, ""
+    if as_of is not None and ttl_days is not None:
+        limit = spark.sql(f"SELECT TIMESTAMP_NTZ'{as_of}' - INTERVAL {int(ttl_days)} DAYS AS c").first()["c"]
+        last = limit.date().isoformat()
+    left = [p for p in parts if p.day >= last]
+    often = {d for d, n in Counter(p.day for p in left).items() if n > 1 and compact}
+    days = sorted({p.day for p in left if p.day == last} | often)
+    if not days and len(left) == len(parts):
+        return []
+    version = 1 + max(map(int, _child_dirs(spark, f"{location}/{UPKEEP}")), default=0)
+    root = f"{location}/{UPKEEP}/{version}"
+    if days:
+        columns = spark.table(name).drop("day", BATCH).schema
+        rows = spark.read.schema(columns).parquet(*[p.path for p in left if p.day in days])
+        files = max(1, -(-rows.count() // rows_per_file))
+        if limit is not None:
+            rows = rows.where(F.col(time_col) > F.lit(limit.isoformat(sep=" ")).cast("timestamp_ntz"))
+        storage_order(with_day(rows, time_col), order_by, files).write.partitionBy("day").parquet(f"{root}/rows")
+    now = [p for p in left if p.day not in days] + _parts_of(spark, f"{root}/rows", -version, by_day=True)
+    listed = [(through, p.day, p.batch_id, p.path[len(location) + 1:]) for p in now] + [(through, None, None, None)]
+    spark.createDataFrame(listed, LISTING).coalesce(1).write.parquet(f"{root}/parts")
+    _add_parts(spark, name, [p for p in now if p.batch_id == -version])
+    kept = {_partition(p.day, p.batch_id) for p in now}
+    for r in spark.sql(f"SHOW PARTITIONS `{name}`").collect():
+        held = dict(x.split("=", 1) for x in r[0].split("/"))
+        spec = _partition(held["day"], int(held[BATCH]))
+        if int(held[BATCH]) <= through and spec not in kept:
             spark.sql(f"ALTER TABLE `{name}` DROP PARTITION ({spec})")
     spark.catalog.refreshTable(name)
+    return days
 
 
 def _child_dirs(spark: SparkSession, path: str) -> list[str]:

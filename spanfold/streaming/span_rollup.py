@@ -5,8 +5,9 @@ undecodable ones are appended to a quarantine table, spans are reduced per
 record and unit, and the closed-window handler emits each (service, window)
 once, when the stream's event time passes its end by ten seconds. Results go
 to the day-partitioned result table, each batch's files sorted by service
-then newest time first. Optionally rows older than the retention are expired
-against a given ``as_of`` after each batch.
+then newest time first. Optionally each emitted window is also written as a log
+line, and rows older than the retention are expired against a given ``as_of``
+after each batch.
 """
 
 from __future__ import annotations
@@ -25,12 +26,13 @@ from spanfold.plans.messages import (
     decode_queue,
     quarantine_rows,
     record_partials,
+    result_log_lines,
     result_columns,
     spec_series,
 )
 from spanfold.sinks.tables import SHIPPED_ORDER
 from spanfold.spec import RollupSpec, shipped_spec
-from spanfold.streaming.batch_tables import ensure_batch_table, expire_batches, write_batch
+from spanfold.streaming.batch_tables import ensure_batch_table, upkeep, write_batch
 from spanfold.streaming.closed_windows import ClosedWindowRollup
 from spanfold.streaming.queue import deduplicated
 
@@ -47,6 +49,8 @@ class SpanRollupStream:
     quarantine_location: str
     as_of: str | None = None
     spec: RollupSpec | None = None
+    log_table: str | None = None
+    log_location: str | None = None
 
     def _spec(self) -> RollupSpec:
         return self.spec or shipped_spec()
@@ -62,12 +66,20 @@ class SpanRollupStream:
         spec = self._spec()
         write_batch(spec_series(closed, spec), self.table, batch_id, by_day=True,
                     order_by=spec.order_by or SHIPPED_ORDER, time_col=spec.db_fields[0].name)
+        if self.log_table:
+            write_batch(result_log_lines(closed, spec), self.log_table, batch_id, by_day=False)
         decoded = getattr(self, "_decoded", None)
         if decoded is not None:
             decoded.unpersist()
             self._decoded = None
-        if self.as_of is not None and spec.ttl_days is not None:
-            expire_batches(self.spark, self.table, self.as_of, spec.ttl_days, spec.db_fields[0].name)
+        if self.as_of is not None:
+            self.upkeep(self.as_of, compact=False)
+
+    def upkeep(self, as_of: str | None = None, compact: bool = True) -> list[str]:
+        """Drop result rows past the spec's retention at ``as_of`` and compact the days of the result table."""
+        spec = self._spec()
+        return upkeep(self.spark, self.table, spec.order_by or SHIPPED_ORDER, time_col=spec.db_fields[0].name,
+                      as_of=as_of, ttl_days=spec.ttl_days, compact=compact)
 
     def handler(self) -> ClosedWindowRollup:
         spec = self._spec()
@@ -81,6 +93,8 @@ class SpanRollupStream:
         ensure_batch_table(self.spark, self.table, self.table_location, result_columns(self._spec()), by_day=True)
         ensure_batch_table(self.spark, self.quarantine_table, self.quarantine_location,
                            QUARANTINE_COLUMNS, by_day=False)
+        if self.log_table:
+            ensure_batch_table(self.spark, self.log_table, self.log_location, (("line", "string"),), by_day=False)
         writer = (deduplicated(queue).writeStream.foreachBatch(self.handler())
                   .option("checkpointLocation", self.checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -116,7 +130,7 @@ def span_events_stream_rollup(spark: SparkSession, stream: DataFrame, *, checkpo
         rows = (batch.select(service_of().alias("service"), ms.alias("event_ms"), "ingested_at", v.alias("v"))
                 .where(F.col("v").isNotNull()))
         return (rows.groupBy("service", "ingested_at", floor_div("event_ms", math.gcd(w, LATENESS_MS)).alias("_unit"))
-                .agg(*partial_aggregates(F.col("v"), F.col("ingested_at"), F.col("event_ms"))))
+                .agg(*partial_aggregates(F.col("v"), None, F.col("event_ms"))))
 
     def emit(closed: DataFrame, batch_id: int) -> None:
         out = closed.select(wall_clock("min_ms").alias("timestamp"), "service", F.col("sum_v").alias("bytes"))
@@ -148,7 +162,7 @@ def span_events_window_closes(spark: SparkSession, stream: DataFrame, *, checkpo
         ms = event_ms("start_time_unix_nano")
         rows = batch.select(service_of().alias("service"), ms.alias("event_ms"), "ingested_at")
         return (rows.groupBy("service", "ingested_at", floor_div("event_ms", math.gcd(w, LATENESS_MS)).alias("_unit"))
-                .agg(*partial_aggregates(F.lit(1).cast("bigint"), F.col("ingested_at"), F.col("event_ms"))))
+                .agg(*partial_aggregates(F.lit(1).cast("bigint"), None, F.col("event_ms"))))
 
     def emit(closed: DataFrame, batch_id: int) -> None:
         out = closed.select("service", ms_to_timestamp(F.col("_window") * F.lit(w)).alias("window_start"),

@@ -70,3 +70,24 @@ def test_otlp_decode_counts(spark, sf001):
     got = {(r.topic, r.kafka_partition, r.kafka_offset): (r.decode_error, r.spans)
            for r in messages.otlp_decode_job(spark, sf001).collect()}
     assert got == want
+
+
+def test_repaired_table_holds_every_span_of_closed_windows(spark, sf0001):
+    """After the repair, closed windows are as in a backfill without a lateness limit."""
+    from spanfold.plans import messages
+    from spanfold.session import read_table, unique_name, work_dir
+    from spanfold.sinks import tables
+    from tests.compare import spark_rows
+
+    spec = messages.shipped_spec()
+    judged = messages.judged_partials(spark, read_table(spark, sf0001, "span_messages"), spec)
+    name = unique_name("t")
+    tables.ensure_table(spark, name, work_dir(spark, "t"))
+    tables.append(messages.kept_series(judged, spec), name)
+    repairs = messages.late_repairs(judged).checkpoint()
+    assert repairs.count() > 0
+    every = judged.where("closed_at IS NOT NULL").groupBy("dim0", "_window").agg(*messages.merged_partials())
+    want = spark_rows(messages.spec_series(every, spec))
+    for _ in range(2):
+        messages.repair_late_windows(repairs, name)
+        assert spark_rows(spark.table(name).drop("day")) == want

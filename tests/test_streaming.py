@@ -164,6 +164,27 @@ def test_batch_table_reopens_and_expires(spark, tmp_path):
     batch_tables.write_batch(rows, "first_open", 0, by_day=True, order_by=["service", "timestamp desc"])
     batch_tables.ensure_batch_table(spark, "reopened", location, columns, by_day=True)
     assert spark.table("first_open").count() == spark.table("reopened").count() == 4
-    batch_tables.expire_batches(spark, "reopened", "2024-03-09 10:00:00", 7)
-    assert [str(r[0]) for r in spark.table("reopened").select("timestamp").orderBy("timestamp").collect()] == [
-        "2024-03-02 20:00:00", "2024-03-05 10:00:00"]
+    batch_tables.upkeep(spark, "reopened", ["service"], as_of="2024-03-09 10:00:00", ttl_days=7)
+    batch_tables.write_batch(rows, "reopened", 0, by_day=True, order_by=["service"])  # a replay brings nothing back
+    batch_tables.ensure_batch_table(spark, "after_upkeep", location, columns, by_day=True)
+    for name in ("reopened", "after_upkeep"):
+        assert [str(r[0]) for r in spark.table(name).select("timestamp").orderBy("timestamp").collect()] == [
+            "2024-03-02 20:00:00", "2024-03-05 10:00:00"]
+
+
+def test_upkeep_between_two_runs_compacts_and_keeps_rows(spark, tmp_path):
+    base, off = str(tmp_path), 0
+    job = job_in(spark, base)
+    job.log_table, job.log_location = unique_name("log"), f"{base}/log"
+    for steps in (range(3), range(3, 6)):
+        for step in steps:
+            off = write_step(spark, f"{base}/queue", step, off)
+        run(spark, job, base)
+        job.upkeep()
+    assert results(job) == EXPECTED
+    assert job.results().count() == 3
+    assert len(job.results().inputFiles()) == 1
+    assert job.upkeep() == []
+    lines = sorted(r.line for r in spark.table(job.log_table).select("line").collect())
+    assert lines == [f'{{"service":"k","count":2}}, time: 2024-01-01 00:00:{t}, count: {n}'
+                     for t, n in (("01", 10), ("14", 4), ("15", 16))]

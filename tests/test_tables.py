@@ -4,6 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from spanfold.plans import result_table
 from spanfold.session import unique_name
 from spanfold.sinks import shards, tables
 
@@ -98,3 +99,24 @@ def test_shards_cover_all_and_lose_nothing(spark):
     back = shards.read_shards(spark, paths)
     assert sorted(r.shard for r in back.collect()) == [1, 2, 3, 4]
     assert multiset(back) == multiset(frame(spark, ROWS[:4]))
+
+
+def test_upsert_replaces_equal_keys_only(spark):
+    name = table(spark)
+    fresh = frame(spark, [("2024-01-01 08:00:00", "api", 7), ("2024-01-03 00:00:00", "new", 1)])
+    for _ in range(2):
+        tables.upsert(fresh, name, [F.col("service"), F.col("timestamp")])
+        want = [r for r in ROWS if r[:2] != ("2024-01-01 08:00:00", "api")]
+        assert multiset(spark.table(name)) == sorted(
+            [*want, ("2024-01-01 08:00:00", "api", 7), ("2024-01-03 00:00:00", "new", 1)])
+
+
+def test_hourly_archive_counts_repeated_rows_once_and_reruns(spark):
+    name = result_table.new_result_table(spark, "archive", result_table.ARCHIVE_COLUMNS)
+    result_table.store_archive(frame(spark), name)
+    result_table.store_archive(frame(spark, [("2024-01-01 08:59:59", "api", -4)]), name)
+    got = sorted((r.service, str(r.hour), r.points, r.total, r.peak) for r in spark.table(name).collect())
+    assert got == sorted([
+        ("api", "2024-01-01 08:00:00", 1, -4, -4), ("db", "2024-01-01 08:00:00", 1, 0, 0),
+        ("_unknown", "2024-01-01 08:00:00", 1, 0, 0), ("", "2024-01-02 00:00:00", 1, 5, 5),
+        ("Api", "2024-01-08 09:00:00", 1, 2, 2), ("api", "2024-01-08 07:00:00", 1, 3, 3)])
