@@ -34,8 +34,8 @@ def test_first_measure_of_each_window(spark, request, which):
             spec = parse_spec(row["spec_json"])
         except ValueError:
             continue
-        paths = [f.path[2:] for f in spec.dimensions]
-        measure = spec.measure.path[2:]
+        paths = [f.path.strip("$.[]'") for f in spec.dimensions]
+        measure = spec.measure.path.strip("$.[]'")
         known = set(paths) | {measure} - {""} <= {"service", "count", "name", "kind", "duration_ns"}
         if spec.method != "first" or not known or measure in ("service", "name"):
             continue
