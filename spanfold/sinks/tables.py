@@ -10,7 +10,12 @@ each day's location, which gives the table its maintenance operations:
   writing the new files to a fresh folder and pointing the day's partition at
   it in one catalog operation: readers see the old files or the new ones,
   never both or neither;
-* whole expired days are dropped from the catalog.
+* a wholly expired day is pointed at an empty folder, so that rows appended to
+  it later do not bring the expired ones back.
+
+Each such change first writes a listing, ``_days/<version>``, of the days that
+have left their first folder. A table opened at its location in a new process
+takes the newest finished listing, so replaced and expired rows stay gone.
 
 Old files are left where they are, so a reader that already listed them keeps
 a consistent view; removing unreferenced folders is a separate, scheduled chore.
@@ -24,9 +29,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanfold.session import child_dirs, path_exists
+
 RESULT_COLUMNS = (("timestamp", "timestamp_ntz"), ("service", "string"), ("count", "bigint"))
 SHIPPED_ORDER = ("service", "-toUnixTimestamp(timestamp)")
 DAY = "day"
+#: For each moved day: its folder within the table's.
+LISTING = "day string, path string"
 
 
 class TableMismatch(RuntimeError):
@@ -96,12 +105,15 @@ def ensure_table(spark: SparkSession, name: str, location: str,
               f"PARTITIONED BY (`{DAY}`) LOCATION '{location}'")
     if existing is not None:
         spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
-    return existing is None
+    root = table_location(spark, name).rstrip("/")
+    moved = _moved_days(spark, root)
+    present = set(days(spark, name))
+    for day, path in moved.items():
+        _point_day(spark, name, day, f"{root}/{path}", day in present)
+    return existing is None and not moved
 
 
 def _existing_schema(spark: SparkSession, location: str):
-    from spanfold.session import path_exists
-
     if not path_exists(spark, location):
         return None
     try:
@@ -136,6 +148,34 @@ def _fresh_version_dir(spark: SparkSession, name: str) -> str:
     return f"{table_location(spark, name).rstrip('/')}/_versions/{uuid.uuid4().hex}"
 
 
+def _moved_days(spark: SparkSession, location: str) -> dict[str, str]:
+    """The newest finished listing: the folder of each moved day."""
+    for version in sorted(map(int, child_dirs(spark, f"{location}/_days")), reverse=True):
+        if path_exists(spark, f"{location}/_days/{version}/_SUCCESS"):
+            rows = spark.read.schema(LISTING).parquet(f"{location}/_days/{version}").collect()
+            return {r["day"]: r["path"] for r in rows}
+    return {}
+
+
+def _move_days(spark: SparkSession, name: str, root: str, moved: Sequence[str]) -> None:
+    """Point each day at its folder under ``root``, after listing the change for processes to come.
+
+    Two changes at once would write the same listing, so the later one fails before it changes anything.
+    """
+    if not moved:
+        return
+    location = table_location(spark, name).rstrip("/")
+    listed = _moved_days(spark, location)
+    listed.update({day: f"{root[len(location) + 1:]}/{DAY}={day}" for day in moved})
+    version = 1 + max(map(int, child_dirs(spark, f"{location}/_days")), default=0)
+    spark.createDataFrame(list(listed.items()), LISTING).coalesce(1).write.parquet(
+        f"{location}/_days/{version}")
+    present = set(days(spark, name))
+    for day in moved:
+        _point_day(spark, name, day, f"{root}/{DAY}={day}", day in present)
+    spark.catalog.refreshTable(name)
+
+
 def _point_day(spark: SparkSession, name: str, day: str, location: str, exists: bool) -> None:
     if exists:
         spark.sql(f"ALTER TABLE `{name}` PARTITION (`{DAY}`='{day}') SET LOCATION '{location}'")
@@ -160,14 +200,11 @@ def replace_days(df: DataFrame, name: str, order_by: Sequence[str] = SHIPPED_ORD
     written = {str(r[0]) for r in staged.select(DAY).distinct().collect()}
     storage_order(staged, order_by).select(*cols).write.partitionBy(DAY).parquet(root)
     targets = list(only_days) if only_days is not None else sorted(written)
-    present = set(days(spark, name))
     empty_schema = spark.table(name).drop(DAY).schema
     for day in targets:
-        loc = f"{root}/{DAY}={day}"
         if day not in written:
-            spark.createDataFrame([], empty_schema).write.parquet(loc)
-        _point_day(spark, name, day, loc, day in present)
-    spark.catalog.refreshTable(name)
+            spark.createDataFrame([], empty_schema).write.parquet(f"{root}/{DAY}={day}")
+    _move_days(spark, name, root, targets)
     return targets
 
 
@@ -199,38 +236,34 @@ def compact(spark: SparkSession, name: str, order_by: Sequence[str] = SHIPPED_OR
     day_list = sorted(str(r[0]) for r in table.select(DAY).distinct().collect())
     storage_order(with_day(table.drop(DAY), time_col), order_by, n).select(*cols).write \
         .option("maxRecordsPerFile", rows_per_file).partitionBy(DAY).parquet(root)
-    present = set(days(spark, name))
-    swapped = []
-    for day in day_list:
-        _point_day(spark, name, day, f"{root}/{DAY}={day}", day in present)
-        swapped.append(day)
-    spark.catalog.refreshTable(name)
-    return swapped
+    _move_days(spark, name, root, day_list)
+    return day_list
 
 
 def expire(spark: SparkSession, name: str, as_of: str, ttl_days: int | None,
            time_col: str = "timestamp", order_by: Sequence[str] = SHIPPED_ORDER) -> dict:
     """Remove rows with ``timestamp + ttl_days <= as_of`` (``as_of`` on the stored wall clock).
 
-    Days wholly before the cutoff are dropped from the catalog; the boundary day
-    is rewritten without its expired rows. ``ttl_days=None`` expires nothing.
+    Days wholly before the cutoff are emptied; the boundary day is rewritten
+    without its expired rows. ``ttl_days=None`` expires nothing.
     """
     if ttl_days is None:
         return {"dropped": [], "rewritten": []}
     cutoff = spark.sql(f"SELECT TIMESTAMP_NTZ'{as_of}' - INTERVAL {int(ttl_days)} DAYS AS c").first()["c"]
     cutoff_day = cutoff.date().isoformat()
-    dropped, rewritten = [], []
-    for day in days(spark, name):
-        if day < cutoff_day:
-            spark.sql(f"ALTER TABLE `{name}` DROP PARTITION (`{DAY}`='{day}')")
-            dropped.append(day)
-    if cutoff_day in set(days(spark, name)):
+    present, rewritten = days(spark, name), []
+    old = [day for day in present if day < cutoff_day]
+    # Rows may have been appended to a day since it expired.
+    filled = {str(r[0]) for r in spark.table(name).where(F.col(DAY) < F.lit(cutoff_day).cast("date"))
+              .select(DAY).distinct().collect()} if old else set()
+    dropped = [day for day in old if day in filled]
+    _move_days(spark, name, _fresh_version_dir(spark, name), dropped)
+    if cutoff_day in present:
         keep = (spark.table(name).where(F.col(DAY) == F.lit(cutoff_day).cast("date"))
                 .where(F.col(time_col) > F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
                 .drop(DAY))
         replace_days(keep, name, order_by, only_days=[cutoff_day], time_col=time_col)
         rewritten.append(cutoff_day)
-    spark.catalog.refreshTable(name)
     return {"dropped": dropped, "rewritten": rewritten}
 
 

@@ -23,7 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanfold.session import path_exists
+from spanfold.session import child_dirs, path_exists
 from spanfold.sinks.tables import storage_order, table_location, with_day
 
 BATCH = "batch_id"
@@ -59,9 +59,9 @@ def ensure_batch_table(spark: SparkSession, name: str, location: str,
 def _finished_batches(spark: SparkSession, location: str, after: int) -> dict[int, str]:
     """The folder of one finished attempt of every batch later than ``after``."""
     found = {}
-    for batch in _child_dirs(spark, f"{location}/_batches"):
+    for batch in child_dirs(spark, f"{location}/_batches"):
         if int(batch) > after:
-            attempts = (f"{location}/_batches/{batch}/{a}" for a in _child_dirs(spark, f"{location}/_batches/{batch}"))
+            attempts = (f"{location}/_batches/{batch}/{a}" for a in child_dirs(spark, f"{location}/_batches/{batch}"))
             done = next((a for a in attempts if path_exists(spark, f"{a}/_SUCCESS")), None)
             if done:
                 found[int(batch)] = done
@@ -69,7 +69,7 @@ def _finished_batches(spark: SparkSession, location: str, after: int) -> dict[in
 
 
 def _newest_listing(spark: SparkSession, location: str) -> DataFrame | None:
-    for version in sorted(map(int, _child_dirs(spark, f"{location}/{UPKEEP}")), reverse=True):
+    for version in sorted(map(int, child_dirs(spark, f"{location}/{UPKEEP}")), reverse=True):
         if path_exists(spark, f"{location}/{UPKEEP}/{version}/parts/_SUCCESS"):
             return spark.read.schema(LISTING).parquet(f"{location}/{UPKEEP}/{version}/parts")
     return None
@@ -115,7 +115,7 @@ def _parts_of(spark: SparkSession, root: str, batch_id: int, by_day: bool) -> li
     """The parts that an attempt wrote under ``root``."""
     if not by_day:
         return [Part(None, batch_id, root)]
-    return [Part(d.split("=", 1)[1], batch_id, f"{root}/{d}") for d in sorted(_child_dirs(spark, root))
+    return [Part(d.split("=", 1)[1], batch_id, f"{root}/{d}") for d in sorted(child_dirs(spark, root))
             if d.startswith("day=")]
 
 
@@ -153,7 +153,7 @@ def upkeep(spark: SparkSession, name: str, order_by: Sequence[str], *, time_col:
     days = sorted({p.day for p in left if p.day == last} | often)
     if not days and len(left) == len(parts):
         return []
-    version = 1 + max(map(int, _child_dirs(spark, f"{location}/{UPKEEP}")), default=0)
+    version = 1 + max(map(int, child_dirs(spark, f"{location}/{UPKEEP}")), default=0)
     root = f"{location}/{UPKEEP}/{version}"
     if days:
         columns = spark.table(name).drop("day", BATCH).schema
@@ -176,14 +176,5 @@ def upkeep(spark: SparkSession, name: str, order_by: Sequence[str], *, time_col:
     return days
 
 
-def _child_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
-
-
 def new_attempt_dir(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"

@@ -83,6 +83,23 @@ def test_replace_day_twice_and_compact(spark):
     assert multiset(spark.table(name)) == before
 
 
+def test_table_opened_at_its_location_keeps_replaced_and_expired_rows_gone(spark):
+    name = table(spark)
+    tables.replace_days(frame(spark, [("2024-01-02 00:00:01", "new", 9)]), name, only_days=["2024-01-02"])
+    tables.expire(spark, name, as_of="2024-01-09 00:00:00", ttl_days=7)
+    tables.compact(spark, name)
+    late = frame(spark, [("2024-01-01 10:00:00", "late", 1), ("2024-01-08 10:00:00", "api", 4)])
+    tables.append(late, name)
+    want = sorted([("2024-01-02 00:00:01", "new", 9), ("2024-01-08 09:00:00", "Api", 2), ("2024-01-08 07:00:00", "api", 3),
+                   *multiset(late)])
+    assert multiset(spark.table(name)) == want
+    again = unique_name("t")  # a new process has no catalog entry for the table
+    assert tables.ensure_table(spark, again, tables.table_location(spark, name)) is False
+    assert multiset(spark.table(again)) == want
+    assert tables.expire(spark, again, as_of="2024-01-09 00:00:00", ttl_days=7)["dropped"] == ["2024-01-01"]
+    assert tables.expire(spark, again, as_of="2024-01-09 00:00:00", ttl_days=7)["dropped"] == []
+
+
 def test_read_days_prunes_partitions(spark):
     name = table(spark)
     df = tables.read_days(spark, name, "2024-01-02", "2024-01-02")
