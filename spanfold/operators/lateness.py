@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanfold.functions.time import floor_div, ms_to_timestamp, truncating_div
+from spanfold.session import checkpoint_dir
 
 BUCKET_UNITS = 1024
 DEFAULT_LATENESS_MS = 10_000
@@ -72,8 +73,6 @@ def _suffix_min(keys: DataFrame, key: str, value: str, out: str, carry: tuple[st
         after = F.broadcast(buckets.withColumn(after_c, F.min(bmin).over(later)).select(bucket, after_c))
     else:
         # Event times scattered over a huge range: cut the lineage so each level is planned once.
-        from spanfold.session import checkpoint_dir
-
         checkpoint_dir(keys.sparkSession)
         buckets = buckets.checkpoint(eager=True)
         # Strictly later buckets: the inclusive suffix at bucket + 1 (a probe key with no value).
@@ -96,7 +95,8 @@ def closing_times(df: DataFrame, *, event_ms: str, arrival: str, window_ms: int,
     ``event_ms >= (k + 1) * window_ms + lateness_ms``, null while open.
     ``unit_span``, when known, bounds how many event-time units the rows and
     window thresholds span; it only chooses how the scan is staged, and saves
-    a pass over the data to measure it.
+    a pass over the data to measure it. Without it the units are stored once,
+    so that ``df`` is read only once however often the result is used.
     """
     unit = math.gcd(window_ms, lateness_ms)
     arrival_type = df.schema[arrival].dataType
@@ -117,6 +117,9 @@ def closing_times(df: DataFrame, *, event_ms: str, arrival: str, window_ms: int,
             threshold(F.col("_window").cast("bigint")).alias("_u"), F.lit(None).cast(arrival_type).alias("_a"),
             F.lit(1).alias("_t")))
     keys = entries.groupBy("_u").agg(F.min("_a").alias("_a"), F.max("_t").alias("_t"))
+    if unit_span is None:
+        checkpoint_dir(df.sparkSession)
+        keys = keys.checkpoint()
     suffix = _suffix_min(keys, "_u", "_a", "closed_at", carry=("_t",), key_span=unit_span)
     # Map each threshold back to its window: k = (u * unit - L) / W - 1.
     window_of = truncating_div(F.col("_u") * F.lit(unit) - F.lit(lateness_ms), window_ms) - 1
@@ -136,7 +139,7 @@ def apply_closing(df: DataFrame, *, event_ms: str, arrival: str, window_ms: int,
     hot window's partition.
     """
     closes = closing_times(df, event_ms=event_ms, arrival=arrival, window_ms=window_ms,
-                           lateness_ms=lateness_ms).persist()
+                           lateness_ms=lateness_ms)
     if closes.count() <= broadcast_limit:
         closes = F.broadcast(closes)
     rows = df.withColumn("_window", floor_div(event_ms, window_ms))
@@ -145,11 +148,17 @@ def apply_closing(df: DataFrame, *, event_ms: str, arrival: str, window_ms: int,
 
 
 def with_watermark(df: DataFrame, *, event_ms: str, arrival: str,
-                   lateness_ms: int = DEFAULT_LATENESS_MS, ranges: int | None = None) -> DataFrame:
+                   lateness_ms: int = DEFAULT_LATENESS_MS, ranges: int | None = None,
+                   broadcast_limit: int = BROADCAST_WINDOWS) -> DataFrame:
     """Add ``watermark_ms``: the largest ``event_ms`` of rows arriving strictly earlier,
-    minus ``lateness_ms``; null for rows of the first arrival."""
+    minus ``lateness_ms``; null for rows of the first arrival.
+
+    ``df`` is read twice: for one stored row per arrival time, and to add the result. At most
+    ``broadcast_limit`` arrival times are broadcast, so rows that arrived together stay spread out.
+    """
     spark = df.sparkSession
-    per_arrival = df.groupBy(arrival).agg(F.max(event_ms).alias("_m"))
+    checkpoint_dir(spark)
+    per_arrival = df.groupBy(arrival).agg(F.max(event_ms).alias("_m")).checkpoint()
     micros = F.unix_micros(F.col(arrival).cast("timestamp")).cast("double")
     keyed = per_arrival.withColumn("_key", micros)
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -171,7 +180,7 @@ def with_watermark(df: DataFrame, *, event_ms: str, arrival: str,
                  .withColumn("_prev", F.max("_rm").over(earlier)).select("_range", "_prev"))
     marks = (keyed.join(F.broadcast(ranges_df), "_range")
              .select(arrival, (F.greatest("_in", "_prev") - F.lit(lateness_ms)).alias("watermark_ms")))
-    return df.join(marks, arrival)
+    return df.join(F.broadcast(marks) if per_arrival.count() <= broadcast_limit else marks, arrival)
 
 
 def window_bounds(window_col: str, window_ms: int) -> tuple[Column, Column]:

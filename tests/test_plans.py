@@ -44,6 +44,13 @@ def test_python_only_in_the_decoder(spark, sf001):
     assert "MapInArrow" not in plan
 
 
+def test_lateness_joins_do_not_gather_rows_by_window_or_arrival(spark, sf001):
+    for job in (span_stream.late_drop_job, span_stream.watermark_stream_job):
+        plan = plan_of(job(spark, sf001))
+        assert plan.count("FileScan parquet") == 1, job.__name__  # the first reading is stored as one row per time
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan, job.__name__
+
+
 def test_flatten_keeps_whole_stage_codegen(spark, sf001):
     df = traces.span_flatten_job(spark, sf001)
     text = df._jdf.queryExecution().executedPlan().treeString()
