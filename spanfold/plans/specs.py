@@ -22,11 +22,16 @@ from pyspark.sql import functions as F
 from spanfold.functions.json_paths import strict_long
 from spanfold.functions.time import event_ms, floor_div, truncating_div, wall_clock
 from spanfold.operators.flatten import RECORD_COUNT, flatten_spans, span_rows
-from spanfold.operators.spec_rollup import record_measure, record_text
-from spanfold.session import read_table, work_dir
+from spanfold.operators.spec_rollup import dimension_names, record_measure, record_text
+from spanfold.session import checkpoint_dir, read_table, work_dir
+from spanfold.sinks.conform import conform
+from spanfold.sinks.tables import order_columns
 from spanfold.spec import RollupSpec, SpecError, parse_spec
 
 VALIDATE_SCHEMA = "spec_id bigint, valid boolean, error string"
+SERIES_SCHEMA = "spec_id bigint, timestamp timestamp_ntz, dims array<string>, value bigint"
+#: Shard tables that a series is spread over when its spec names a cluster.
+SHARDS = 4
 
 
 def validate_specs(specs: DataFrame) -> DataFrame:
@@ -108,25 +113,38 @@ def spec_series(units: DataFrame, spec_id: int, spec: RollupSpec, unit_ms: int)
                         F.col("value").cast("bigint").alias("value"))
 
 
+def store_series(series: DataFrame, spec: RollupSpec, path: str, shards: int = SHARDS) -> None:
+    """Write one spec's series as a table of its own, with the columns and the order that the spec declares.
+
+    If the spec names a cluster, the rows are spread over the shard tables ``<path>/_shard=1`` and on.
+    """
+    dims = [F.col("dims")[i].alias(n) for i, n in enumerate(dimension_names(spec))]
+    rows = conform(series.select("timestamp", *dims, "value"), spec)
+    order = order_columns(spec.order_by, rows.columns)
+    if spec.cluster:
+        shard = (F.pmod(F.xxhash64(*rows.columns), F.lit(shards)) + 1).cast("int")
+        rows.withColumn("_shard", shard).sortWithinPartitions("_shard", *order).write.partitionBy("_shard").parquet(path)
+    else:
+        (rows.sortWithinPartitions(*order) if order else rows).write.parquet(path)
+
+
 def multi_spec_rollup(specs: DataFrame, spans: DataFrame, out_dir: str) -> DataFrame:
-    """Run every valid spec; write each series to its own table; read them back as one."""
+    """Run every valid spec, write each series to its own table ``<out_dir>/spec-<id>``, and return all as one."""
     runnable = valid_specs(specs)
     spark = specs.sparkSession
-    empty = spark.createDataFrame([], "spec_id bigint, timestamp timestamp_ntz, dims array<string>, value bigint")
     if not runnable:
-        return empty
+        return spark.createDataFrame([], SERIES_SCHEMA)
     unit_ms = reduce(math.gcd, [s.window_seconds * 1000 for _, s in runnable])
     # Every spec reads the same pre-aggregate; store it once instead of rescanning the spans.
-    from spanfold.session import checkpoint_dir
-
     checkpoint_dir(spark)
     units = base_units(spans, unit_ms).checkpoint(eager=True)
     series = [spec_series(units, spec_id, spec, unit_ms) for spec_id, spec in runnable]
-    union = reduce(DataFrame.unionByName, series)
-    # One job writes every spec's series, each into its own table folder spec_id=<id>.
     target = f"{out_dir.rstrip('/')}/series"
-    union.write.mode("errorifexists").partitionBy("spec_id").parquet(target)
-    return spark.read.parquet(target).select(F.col("spec_id").cast("bigint"), "timestamp", "dims", "value")
+    reduce(DataFrame.unionByName, series).write.partitionBy("spec_id").parquet(target)
+    stored = spark.read.schema(SERIES_SCHEMA).parquet(target)
+    for spec_id, spec in runnable:
+        store_series(stored.where(F.col("spec_id") == spec_id), spec, f"{out_dir.rstrip('/')}/spec-{spec_id}")
+    return stored.select("spec_id", "timestamp", "dims", "value")
 
 
 def multi_spec_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,5 +203,5 @@ def multi_spec_first_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid stored spec over the wide span record whose method is ``first``, as one series each."""
     specs = [s for s in valid_specs(read_table(spark, tables_dir, "wide_specs")) if s[1].method == "first"]
     if not specs:
-        return spark.createDataFrame([], "spec_id bigint, timestamp timestamp_ntz, dims array<string>, value bigint")
+        return spark.createDataFrame([], SERIES_SCHEMA)
     return first_measures(wide_spans(read_table(spark, tables_dir, "trace_batches")), specs)

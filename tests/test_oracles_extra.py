@@ -79,6 +79,30 @@ def test_multi_spec_series(spark, sf001):
     assert got == want
 
 
+def test_each_spec_has_a_table_with_its_declared_columns(spark, tmp_path):
+    def spec(**db):
+        return json.dumps({
+            "fields": [{"path": "$.service", "alias": "s", "type": "grouping"},
+                       {"path": "", "alias": "n", "type": "aggregating", "aggregateMethod": "sum"}],
+            "dbFields": [{"field": "at", "type": "DateTime"}, {"field": "app", "type": "String"},
+                         {"field": "spans", "type": "Int64"}],
+            "windowSeconds": 5, "db": {"host": "db.invalid:1", "database": "d", "username": "u", "password": "",
+                                       "table": "t", "orderBy": ["app"], **db}})
+
+    stored = spark.createDataFrame([(1, spec()), (2, spec(cluster="ring"))], "spec_id bigint, spec_json string")
+    spans = spark.createDataFrame([(f"app{i % 9}", 5000 * i, i) for i in range(90)], "service string, event_ms bigint, i int")
+    spans = spans.selectExpr("*", "current_timestamp() AS received_at", "i AS batch_id", "0 AS resource_index",
+                             "0 AS scope_index", "0 AS span_index")
+    out = specs.multi_spec_rollup(stored, spans, str(tmp_path))
+    assert out.count() == 180
+    alone = spark.read.parquet(f"{tmp_path}/spec-1")
+    assert [f.simpleString() for f in alone.schema] == ["at:timestamp_ntz", "app:string", "spans:bigint"]
+    parts = [spark.read.parquet(f"{tmp_path}/spec-2/_shard={k}") for k in range(1, 5)]
+    assert all(p.schema == alone.schema and p.count() for p in parts)
+    union = parts[0].unionAll(parts[1]).unionAll(parts[2]).unionAll(parts[3])
+    assert sorted(map(tuple, union.collect())) == sorted(map(tuple, alone.collect()))
+
+
 def test_event_table_rejects_have_reasons(spark, sf001):
     rej = span_table.event_table_rejects(spark, sf001)
     reasons = {r.reason for r in rej.select("reason").distinct().collect()}
