@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanfold.llm import decontamination, jaccard_join, language_mixture, line_dedup, packing
-from spanfold.llm.texts import documents
+from spanfold.llm.texts import checkpointed, documents
 from spanfold.session import work_dir
 
 #: A document is kept if its main language has at least this share of it.
 MIN_LANGUAGE_SHARE = 0.25
+#: Ids of near copies that are sent to every task, some tens of MB; with more, documents are shuffled by id.
+BROADCAST_IDS = 2_000_000
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,7 +42,9 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near copies."""
     found = jaccard_join.similar_documents(docs)
-    dropped = found.where("id != component").select(F.col("id").alias("_dropped")).distinct()
+    dropped = checkpointed(found.where("id != component").select(F.col("id").alias("_dropped")).distinct())
+    if dropped.count() <= BROADCAST_IDS:
+        dropped = F.broadcast(dropped)
     return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
 
 
