@@ -5,7 +5,8 @@ Two sets that are similar enough share a token among their rarest few, their pre
 2. drops every set whose prefix holds only shingles of its own, which is most of them;
 3. brings sets that share prefix shingles together, through connected components of sets and shingles;
 4. compares within each group. There a set with many likely candidates takes a longer prefix, of
-   which a partner must share correspondingly many shingles before the two are compared in full.
+   which a partner must share correspondingly many shingles before the two are compared in full. Sets
+   too short to have that many in common with a similar set keep the shorter prefix.
 
 Equal sets are compared once. No pairs are emitted: a group returns one link per linked set. Groups
 too large for one task are split into blocks, and every pair of blocks is compared.
@@ -38,9 +39,14 @@ MATCHES = ((1, 0), (4, 64), (16, 512))
 _U = np.uint64
 
 
+def least_common(size: np.ndarray, percent: int) -> np.ndarray:
+    """Shingles that a set has in common with every similar set, at the least."""
+    return -(-percent * size // 100)
+
+
 def prefix_length(size: np.ndarray, percent: int, matches: int = 1) -> np.ndarray:
-    """Rarest shingles of a set of which a similar set must share ``matches``."""
-    return size - -(-percent * size // 100) + matches
+    """Rarest shingles of a set of which a similar set must share ``matches``, at most ``least_common``."""
+    return size - least_common(size, percent) + matches
 
 
 def _sets(texts: list[bytes | None], words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -181,7 +187,7 @@ def linked(sizes: list[np.ndarray], shared: list[list[np.ndarray]], percent: int
         following = [n for n in MATCHES if n[0] > needed][:1]
         for n, least in following:
             for side in (0, 1):
-                matches[side][found[side] >= least] = n
+                matches[side][(found[side] >= least) & (least_common(sizes[side], percent) >= n)] = n
         if not following or not (np.minimum.outer(*matches) > needed).any():
             break
     rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))

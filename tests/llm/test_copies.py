@@ -36,6 +36,17 @@ def test_components_match_all_pairs(unique_docs, k, percent, limits):
     assert {r["id"]: (r["size"], r["component"]) for r in found} == components(texts_of(unique_docs), k, percent)
 
 
+@pytest.mark.parametrize(("k", "percent", "n_words", "kept"), [(5, 80, 18, 17), (3, 90, 11, 11), (3, 90, 17, 17)])
+def test_many_short_variants_match_all_pairs(spark, k, percent, n_words, kept):
+    text = [f"w{i}" for i in range(n_words)]
+    texts = {0: " ".join(text)} | {i: " ".join([*text[:kept], f"end{i}"]) for i in range(1, 620)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = jaccard_join.similar_documents(docs, words=k, percent=percent).collect()
+    want = components(texts, k, percent)
+    assert {r["id"]: (r["size"], r["component"]) for r in found} == want
+    assert {c for _, c in want.values()} == {0}
+
+
 def passages(texts):
     seen, out = set(), {}
     for i, text in sorted(texts.items()):
