@@ -65,23 +65,36 @@ def test_passages_match_every_window(unique_docs, monkeypatch, part_rows):
     assert {r["id"]: bytes(r["kept"]) for r in found} == passages(texts_of(unique_docs))
 
 
-def test_lines_match_direct_rule(unique_docs):
-    texts = texts_of(unique_docs)
-    seen, want = set(), {}
+def without_repeated_runs(texts):
+    seen, out = set(), {}
     for i, text in sorted(texts.items()):
         lines = (text or "").split("\n")
         filled = [k for k, x in enumerate(lines) if x.strip()]
-        runs = [(k, k) for k in filled if len(lines[k].encode()) >= 100]
-        runs += [(filled[k], filled[k + 3]) for k in range(len(filled) - 3)]
         gone = set()
-        for a, b in sorted(runs):
-            name = (a == b, *(lines[k] for k in filled if a <= k <= b))
-            if name in seen:
-                gone |= set(range(a, b + 1))
-            seen.add(name)
-        want[i] = text if text is None else "\n".join(x for k, x in enumerate(lines) if k not in gone)
+        for k in range(len(filled)):
+            for n in range(1, min(7, len(filled) - k + 1)):
+                name = tuple(lines[j] for j in filled[k:k + n])
+                if n >= 4 or sum(len(x.encode()) for x in name) >= 20:
+                    if name in seen:
+                        gone |= set(range(filled[k], filled[k + n - 1] + 1))
+                    seen.add(name)
+        out[i] = text if text is None else "\n".join(x for k, x in enumerate(lines) if k not in gone)
+    return out
+
+
+def test_lines_match_direct_rule(unique_docs):
     found = line_dedup.without_repeats(unique_docs).select("row.doc_id", "text").collect()
-    assert {r["doc_id"]: r["text"] for r in found} == want
+    assert {r["doc_id"]: r["text"] for r in found} == without_repeated_runs(texts_of(unique_docs))
+
+
+def test_short_runs_are_repeats_by_their_bytes(spark):
+    line, two, three = "a line of 53 bytes " + "x" * 34, "eleven byte\nten bytes.", "seven b\n\nseven c\nseven d"
+    texts = {1: f"one\n{line}\nLes.", 2: f"{line}\ntwo\nLes.", 3: f"{two}\nthree", 4: f"four\n{two}", 5: f"{three}\nfive",
+             6: f"six\n{three}", 7: f"{line}\nLes.\nseven", 8: "ten bytes.\neight"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["text"] for r in line_dedup.without_repeats(docs).select("row.doc_id", "text").collect()}
+    assert found == without_repeated_runs(texts)
+    assert found == texts | {2: "two\nLes.", 4: "four", 6: "six", 7: "seven"}
 
 
 def test_odd_and_empty_tables(odd_docs, no_docs):
