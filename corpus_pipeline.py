@@ -6,7 +6,7 @@ documents it keeps; the last one returns where each of their pieces stands in th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanfold.llm import decontamination, jaccard_join, language_mixture, line_dedup, packing
@@ -15,7 +15,7 @@ from spanfold.session import work_dir
 
 #: A document is kept if its main language has at least this share of it.
 MIN_LANGUAGE_SHARE = 0.25
-#: Ids of near copies that are sent to every task, some tens of MB; with more, documents are shuffled by id.
+#: Keys of copies that are sent to every task, some tens of MB; with more, documents are shuffled by key.
 BROADCAST_IDS = 2_000_000
 
 
@@ -40,12 +40,23 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies."""
-    found = jaccard_join.similar_documents(docs)
-    dropped = checkpointed(found.where("id != component").select(F.col("id").alias("_dropped")).distinct())
-    if dropped.count() <= BROADCAST_IDS:
-        dropped = F.broadcast(dropped)
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    """One row, the one with the smallest id, of each group of near copies. Null ids come last.
+
+    Rows are told apart by id and text, as an id may be missing or have several texts. Rows equal in both
+    are one document, of which one row is kept; only these are shuffled with their texts.
+    """
+    def row_key(rows: DataFrame) -> Column:
+        return F.struct(rows["doc_id"].isNull().alias("unnamed"), rows["doc_id"].alias("doc_id"),
+                        F.xxhash64(rows["text"]).alias("version"))
+
+    found = jaccard_join.similar_documents(docs.select(row_key(docs).alias("key"), "text"), "key")
+    marked = checkpointed(found.groupBy("id", "component").count().where("id != component OR count > 1").select(
+        F.col("id").alias("_key"), (F.col("id") == F.col("component")).alias("_kept")))
+    if marked.count() <= BROADCAST_IDS:
+        marked = F.broadcast(marked)
+    single = docs.join(marked, row_key(docs) == F.col("_key"), "left_anti")
+    repeated = docs.join(marked.where("_kept"), row_key(docs) == F.col("_key"), "left_semi")
+    return single.unionAll(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
