@@ -29,10 +29,10 @@ from spanfold.llm.parts import packed, schema, unpacked
 from spanfold.llm.texts import LOWER_CASE, checkpointed, documents, map_texts, text_groups
 from spanfold.session import ship_package
 
-#: Shingles, or sets' shared shingles, that one task groups at once.
-PART_SHINGLES = 2_000_000
-#: Sets that a block holds when a group is compared.
-BLOCK_SETS = 1024
+#: Shingles that one task groups at once, at most. Parts are planned to be half as large.
+PART_SHINGLES = 800_000
+#: Sets, and shared shingles of all of them, that a block is planned to hold when a group is compared.
+BLOCK_SETS, BLOCK_SHINGLES = 1024, 200_000
 #: Shared prefix shingles that may be asked for, by how many candidates a set is likely to have.
 MATCHES = ((1, 0), (4, 64), (16, 512))
 
@@ -69,12 +69,11 @@ def set_keys(docs: DataFrame, key: Column, text: Column, words: int) -> DataFram
                      open_task)
 
 
-def _common_shingles(docs: DataFrame, text: Column, words: int, sets: int, part_size: int) -> np.ndarray:
-    """Shingles in so many sets that one task could not group them, found in a sample that grows with the need."""
-    share = part_size / max(sets, 1)
-    if share >= 1:
+def _common_shingles(docs: DataFrame, text: Column, words: int, texts: int, part_size: int) -> np.ndarray:
+    """Shingles in so many texts that they would fill half a part, found in a sample that grows with the need."""
+    if texts < part_size / 2:
         return np.zeros(0, dtype=_U)
-    drawn = docs.where(F.rand(7) < 50 / (share * sets))
+    drawn = docs.where(F.rand(7) < 50 / part_size)
 
     def open_task():
         def work(texts):
@@ -87,26 +86,37 @@ def _common_shingles(docs: DataFrame, text: Column, words: int, sets: int, part_
     return np.sort(common["s"].to_numpy(dtype=np.int64).view(_U))
 
 
-def shared_shingles(docs: DataFrame, text: Column, words: int, sets: int, shingles: int,
-                    part_size: int = PART_SHINGLES) -> DataFrame:
-    """Every shingle that two or more distinct sets hold, by set: bytes of (set, size, shingle, sets with it)."""
-    parts, set_parts = (max(1, math.ceil(n / part_size)) for n in (shingles, shingles / 2))
-    common = _common_shingles(docs, text, words, sets, part_size)
-    held = docs.sparkSession.sparkContext.broadcast(common)
+def dealt_shingles(docs: DataFrame, text: Column, words: int, texts: int, shingles: int,
+                   part_size: int = PART_SHINGLES) -> DataFrame:
+    """The shingles of every set, in parts: bytes of (set, size, shingle, 0), or of the largest int if it is common.
+
+    ``texts`` and ``shingles`` count all texts, copies included, as a task knows only the copies it has read.
+    A shingle lies in one part with all its sets; the common ones of a set lie together in a part below 0.
+    """
+    parts = max(1, math.ceil(2 * shingles / part_size))
+    held = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, text, words, texts, part_size))
 
     def by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for texts in text_groups(batch.column(0).to_pylist()):
-                of, shingle, size, keys = _sets(texts, words)
+            for group in text_groups(batch.column(0).to_pylist()):
+                of, shingle, size, keys = _sets(group, words)
                 fresh = np.array([k not in seen and not seen.add(k) for k in keys.tolist()], dtype=bool)[of]
                 of, shingle = of[fresh], shingle[fresh]
                 often = np.isin(shingle, held.value)
-                part = np.where(often, -1 - (mixed(keys[of]) % _U(set_parts)).astype(np.int64),
+                part = np.where(often, -1 - (mixed(keys[of]) % _U(parts)).astype(np.int64),
                                 (shingle % _U(parts)).astype(np.int64))
                 if len(of):
                     yield packed(part, keys[of], size[of].astype(np.int32), shingle,
-                                         np.where(often, np.int32(2**31 - 1), np.int32(0)))
+                                 np.where(often, np.int32(2**31 - 1), np.int32(0)))
+
+    ship_package(docs.sparkSession)
+    return docs.select(text.cast("binary").alias("text")).mapInArrow(by_shingle, schema(4))
+
+
+def shared_shingles(dealt: DataFrame, shingles: int, part_size: int = PART_SHINGLES) -> DataFrame:
+    """Every shingle that two or more distinct sets hold, by set: bytes of (set, size, shingle, sets with it)."""
+    parts = max(1, math.ceil(2 * shingles / part_size))
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
         keys, size, shingle, times = unpacked(table, _U, np.int32, _U, np.int32)
@@ -120,12 +130,10 @@ def shared_shingles(docs: DataFrame, text: Column, words: int, sets: int, shingl
         else:
             times = np.full(len(keys), 2**31 - 1, dtype=np.int32)
         shared = times > 1
-        part = (mixed(keys[shared]) % _U(set_parts)).astype(np.int64)
+        part = (mixed(keys[shared]) % _U(parts)).astype(np.int64)
         return pa.Table.from_batches([packed(part, keys[shared], size[shared], shingle[shared], times[shared])])
 
-    ship_package(docs.sparkSession)
-    found = docs.select(text.cast("binary").alias("text")).mapInArrow(by_shingle, schema(4))
-    return found.groupBy("part").applyInArrow(count, schema(4))
+    return dealt.groupBy("part").applyInArrow(count, schema(4))
 
 
 def candidate_sets(shared: DataFrame, percent: int) -> DataFrame:
@@ -213,14 +221,17 @@ def _roots(links: np.ndarray) -> np.ndarray:
     return root
 
 
-def similar_sets(candidates: DataFrame, percent: int, block: int = BLOCK_SETS) -> DataFrame:
+def similar_sets(candidates: DataFrame, percent: int, block: int = BLOCK_SETS,
+                 block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Links (a, b) that connect every two similar sets, directly or through others."""
     ship_package(candidates.sparkSession)
     edges = candidates.select(F.col("set").alias("a"), F.explode(F.transform("rare", lambda x: F.xxhash64(x))).alias("b"))
     repeated = edges.groupBy("b").agg(F.min("a").alias("least"), F.max("a").alias("most")).where("least < most")
     groups = connected_components(edges.join(repeated.select("b"), "b"))
     held = candidates.join(groups, F.col("set") == F.col("node")).select("set", "size", "shared", "root")
-    blocks = groups.groupBy("root").count().select("root", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
+    weight = F.octet_length("shared") / 8  # a set is compared by its shared shingles, whatever their number
+    blocks = held.groupBy("root").agg(F.greatest(F.count("*") / block, F.sum(weight) / block_shingles).alias("n")).select(
+        "root", F.ceil("n").cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(
         F.least(i, "mine").alias("i"), F.greatest(i, "mine").alias("j")))
@@ -251,9 +262,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ids are one node; null ids come last.
     """
     keys = checkpointed(set_keys(docs, docs[id_col], docs[text_col], words).withColumnRenamed("key", "id"))
-    distinct = keys.where("set IS NOT NULL").groupBy("set").agg(F.min("id").alias("least"), F.max("size").alias("size"))
-    sets, shingles = distinct.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    shared = shared_shingles(docs, docs[text_col], words, sets, shingles, part_size)
+    distinct = keys.where("set IS NOT NULL").groupBy("set").agg(F.min("id").alias("least"))
+    texts, shingles = keys.agg(F.count("set"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    shared = shared_shingles(dealt_shingles(docs, docs[text_col], words, texts, shingles, part_size), shingles, part_size)
     roots = connected_components(similar_sets(checkpointed(candidate_sets(shared, percent)), percent, block))
     groups = distinct.join(roots, F.col("set") == F.col("node"), "left").select(
         "set", "least", F.coalesce("root", "set").alias("root"))

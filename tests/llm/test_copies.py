@@ -47,6 +47,14 @@ def test_many_short_variants_match_all_pairs(spark, k, percent, n_words, kept):
     assert {c for _, c in want.values()} == {0}
 
 
+def test_parts_hold_copies_within_their_limit(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(44)) for i in range(100)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").crossJoin(spark.range(0, 50, 1, 50))
+    dealt = jaccard_join.dealt_shingles(docs, docs["text"], 5, 5000, 5000 * 40, 10_000)
+    held = dealt.groupBy("part").agg(F.sum(F.octet_length("c2") / 8).alias("n")).collect()
+    assert max(r["n"] for r in held) <= 10_000
+
+
 def passages(texts):
     seen, out = set(), {}
     for i, text in sorted(texts.items()):
