@@ -54,8 +54,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
         F.col("id").alias("_key"), (F.col("id") == F.col("component")).alias("_kept")))
     if marked.count() <= BROADCAST_IDS:
         marked = F.broadcast(marked)
-    single = docs.join(marked, row_key(docs) == F.col("_key"), "left_anti")
-    repeated = docs.join(marked.where("_kept"), row_key(docs) == F.col("_key"), "left_semi")
+    single = docs.join(marked, row_key(docs) == marked["_key"], "left_anti")
+    repeated = docs.join(marked.where("_kept"), row_key(docs) == marked["_key"], "left_semi")
     return single.unionAll(repeated.dropDuplicates(["doc_id", "text"]))
 
 
