@@ -11,7 +11,7 @@ def test_one_row_of_each_group_is_kept(spark, monkeypatch, broadcast):
     one, two, three, four = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
     rows = [(1, one), (1, one), (2, f"{one} more"), (2, two), (3, f"{two} more"), (None, one), (None, three),
             (None, three), (None, f"{three} more"), (1, four), (5, None), (6, None)]
-    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id bigint, text string, id string")
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id bigint, text string, _key string")
     found = corpus_pipeline.one_of_each_group(spark, docs, "")
     assert found.columns == docs.columns
     kept = [(r["doc_id"], r["text"]) for r in found.collect()]
