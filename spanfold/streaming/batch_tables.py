@@ -174,7 +174,3 @@ def upkeep(spark: SparkSession, name: str, order_by: Sequence[str], *, time_col:
             spark.sql(f"ALTER TABLE `{name}` DROP PARTITION ({spec})")
     spark.catalog.refreshTable(name)
     return days
-
-
-def new_attempt_dir(base: str, batch_id: int) -> str:
-    return f"{base.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"

@@ -24,50 +24,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanfold.functions.time import floor_div
 from spanfold.operators.lateness import BROADCAST_WINDOWS, DEFAULT_LATENESS_MS, closing_times
 from spanfold.operators.partials import PARTIAL_COLUMNS, merged_partials
-
-
-
-def _list_completed(spark: SparkSession, base: str) -> dict[int, str]:
-    """Completed state attempts under ``base``: batch id -> attempt folder."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(base)
-    fs = root.getFileSystem(conf)
-    found: dict[int, str] = {}
-    if not fs.exists(root):
-        return found
-    for b in fs.listStatus(root):
-        name = b.getPath().getName()
-        if not name.startswith("batch_id="):
-            continue
-        bid = int(name.split("=", 1)[1])
-        for a in fs.listStatus(b.getPath()):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")):
-                found[bid] = a.getPath().toString()
-                break
-    return found
-
-
-def _completed_attempt(spark: SparkSession, base: str, batch_id: int) -> str | None:
-    """A completed state attempt of one batch, if any."""
-    if batch_id < 0:
-        return None
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    folder = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/batch_id={batch_id}")
-    fs = folder.getFileSystem(conf)
-    if not fs.exists(folder):
-        return None
-    for a in fs.listStatus(folder):
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")):
-            return a.getPath().toString()
-    return None
+from spanfold.streaming.batch_state import BatchState
 
 
 class ClosedWindowRollup:
@@ -85,34 +48,13 @@ class ClosedWindowRollup:
                  prepare: Callable[[DataFrame, int], DataFrame],
                  emit: Callable[[DataFrame, int], None],
                  lateness_ms: int = DEFAULT_LATENESS_MS) -> None:
-        self.state_dir = state_dir
+        self.state = BatchState(state_dir)
         self.window_ms = window_ms
         self.lateness_ms = lateness_ms
         self.dims = list(dims)
         self.arrival = arrival
         self.prepare = prepare
         self.emit = emit
-        self._written: list[tuple[int, str]] = []
-
-    def _previous(self, spark: SparkSession, batch_id: int):
-        done = _completed_attempt(spark, self.state_dir, batch_id - 1)
-        if done is None:
-            # Empty batches write no state: fall back to the newest earlier one.
-            found = {b: p for b, p in _list_completed(spark, self.state_dir).items() if b < batch_id}
-            done = found[max(found)] if found else None
-        return spark.read.parquet(done) if done else None
-
-    def _forget_superseded(self, spark: SparkSession, batch_id: int, written: str) -> None:
-        """Remove this run's own state folders older than the previous batch's."""
-        self._written.append((batch_id, written))
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        keep = [(b, p) for b, p in self._written if b >= batch_id - 1]
-        for b, p in self._written:
-            if b < batch_id - 1:
-                path = jvm.org.apache.hadoop.fs.Path(p)
-                path.getFileSystem(conf).delete(path, True)
-        self._written = keep
 
     def _unit_span(self, rows: DataFrame, max_prev: int | None) -> int | None:
         """Bound on the event-time units the close-time scan covers, from one pass over the cached rows.
@@ -139,7 +81,7 @@ class ClosedWindowRollup:
             return
         rows = self.prepare(batch, batch_id).persist()
         w, lat = self.window_ms, self.lateness_ms
-        prev = self._previous(spark, batch_id)
+        prev = self.state.before(spark, batch_id)
         if prev is not None:
             prev = prev.persist()
             meta = prev.where(F.col("_kind") == "meta").select("max_ms").first()
@@ -176,11 +118,7 @@ class ClosedWindowRollup:
                                 F.greatest(F.col("_m"), F.lit(max_prev).cast("bigint")).alias("max_ms"))
         still_open = merged.where(F.col("closed_at").isNull()).drop("closed_at").withColumn("_kind", F.lit("open"))
         state = still_open.unionByName(meta, allowMissingColumns=True)
-        from spanfold.streaming.batch_tables import new_attempt_dir
-
-        target = new_attempt_dir(self.state_dir, batch_id)
-        state.write.parquet(target)
-        self._forget_superseded(spark, batch_id, target)
+        self.state.store(state, batch_id)
         merged.unpersist()
         closes.unpersist()
         rows.unpersist()

@@ -34,7 +34,7 @@ from spanfold.sinks.tables import SHIPPED_ORDER
 from spanfold.spec import RollupSpec, shipped_spec
 from spanfold.streaming.batch_tables import ensure_batch_table, upkeep, write_batch
 from spanfold.streaming.closed_windows import ClosedWindowRollup
-from spanfold.streaming.queue import deduplicated
+from spanfold.streaming.queue import each_record_once
 
 
 @dataclass
@@ -95,8 +95,7 @@ class SpanRollupStream:
                            QUARANTINE_COLUMNS, by_day=False)
         if self.log_table:
             ensure_batch_table(self.spark, self.log_table, self.log_location, (("line", "string"),), by_day=False)
-        writer = (deduplicated(queue).writeStream.foreachBatch(self.handler())
-                  .option("checkpointLocation", self.checkpoint))
+        writer = each_record_once(queue, self.checkpoint, self.handler())
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
             processingTime=processing_time or "30 seconds")
         return writer.start()

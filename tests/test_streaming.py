@@ -147,12 +147,32 @@ def test_records_of_a_lagging_partition_are_delivered_once(spark, tmp_path):
     for i, rows in enumerate(batches):
         _queue_rows(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/queue/{i}")
         stream = q.file_queue(spark, f"{tmp_path}/queue/*", checkpoint=f"{tmp_path}/ckpt", files_per_batch=1)
-        (q.positions(q.deduplicated(stream)).writeStream.format("parquet")
-         .option("checkpointLocation", f"{tmp_path}/ckpt").option("path", f"{tmp_path}/out")
-         .trigger(availableNow=True).start().awaitTermination())
-    got = sorted((r[0], r[1]) for r in spark.read.parquet(f"{tmp_path}/out").select(
-        "kafka_partition", "kafka_offset").collect())
+        run_until_caught_up(q.store_positions(stream, checkpoint=f"{tmp_path}/ckpt", table="lagging", location=f"{tmp_path}/out"))
+    got = sorted((r[0], r[1]) for r in spark.table("lagging").select("kafka_partition", "kafka_offset").collect())
     assert got == [(0, 1), (0, 2), (0, 3), (1, 1), (1, 2), (1, 3)]
+    held = q.UnreadRecords(f"{tmp_path}/ckpt").state.before(spark, 99)
+    assert sorted((r.kafka_partition, r.first_offset, r.last_offset) for r in held.collect()) == [(0, 1, 3), (1, 1, 3)]
+
+
+def test_offsets_join_to_ranges_across_stretches(spark, monkeypatch):
+    monkeypatch.setattr(q, "STRETCH", 4)
+    read = [(0, 0, 9), (0, 3, 5), (0, 10, 10), (0, 12, 12), (0, 13, 30), (1, 11, 11), (1, 11, 11)]
+    rows = spark.createDataFrame([("t", *r) for r in read], "topic string, kafka_partition int, first_offset long, last_offset long")
+    got = sorted((r.kafka_partition, r.first_offset, r.last_offset) for r in q.offset_ranges(rows).collect())
+    assert got == [(0, 0, 10), (0, 12, 30), (1, 11, 11)]
+
+
+def test_unread_records_are_found_without_shuffling_payloads(spark, tmp_path):
+    unread = q.UnreadRecords(str(tmp_path))
+    first = _queue_rows(spark, [(0, i, "2024-03-04 10:00:00") for i in range(5)])
+    unread.remember(first, 0)
+    batch = _queue_rows(spark, [(0, i, "2024-03-04 10:00:00") for i in (3, 5, 5, 6)])
+    found = unread.of(batch, 1)
+    assert sorted(r.kafka_offset for r in found.collect()) == [5, 6]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges
+    assert not any("value" in line for line in exchanges)
 
 
 def test_batch_table_reopens_and_expires(spark, tmp_path):
