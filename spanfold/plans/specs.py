@@ -113,13 +113,18 @@ def spec_series(units: DataFrame, spec_id: int, spec: RollupSpec, unit_ms: int)
                         F.col("value").cast("bigint").alias("value"))
 
 
+def declared_rows(series: DataFrame, spec: RollupSpec) -> DataFrame:
+    """One spec's series (timestamp, dims, value) in the columns that the spec declares."""
+    dims = [F.col("dims")[i].alias(n) for i, n in enumerate(dimension_names(spec))]
+    return conform(series.select("timestamp", *dims, "value"), spec)
+
+
 def store_series(series: DataFrame, spec: RollupSpec, path: str, shards: int = SHARDS) -> None:
     """Write one spec's series as a table of its own, with the columns and the order that the spec declares.
 
     If the spec names a cluster, the rows are spread over the shard tables ``<path>/_shard=1`` and on.
     """
-    dims = [F.col("dims")[i].alias(n) for i, n in enumerate(dimension_names(spec))]
-    rows = conform(series.select("timestamp", *dims, "value"), spec)
+    rows = declared_rows(series, spec)
     order = order_columns(spec.order_by, rows.columns)
     if spec.cluster:
         shard = (F.pmod(F.xxhash64(*rows.columns), F.lit(shards)) + 1).cast("int")
