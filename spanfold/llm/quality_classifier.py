@@ -48,8 +48,8 @@ def isotonic_steps(raw: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.n
             m, n, _, last = blocks.pop()
             blocks[-1] = [(blocks[-1][0] * blocks[-1][1] + m * n) / (blocks[-1][1] + n), blocks[-1][1] + n,
                           blocks[-1][2], last]
-    return (np.array([v for b in blocks for v in (b[2], b[3])]),
-            np.array([(b[0] * b[1] + 0.5) / (b[1] + 1) for b in blocks for _ in (0, 1)]))
+    smoothed = np.maximum.accumulate([(b[0] * b[1] + 0.5) / (b[1] + 1) for b in blocks])  # small blocks never fall
+    return np.array([v for b in blocks for v in (b[2], b[3])]), np.repeat(smoothed, 2)
 
 
 def fit(rows: DataFrame, columns: list[str], features: int = FEATURES, width: float = 3.0, ridge: float = 1e-2,
