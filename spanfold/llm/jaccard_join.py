@@ -275,7 +275,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of near copies among all documents: three-word shingles that agree to 90 percent."""
-    found = similar_documents(documents(spark, tables_dir), words=3, percent=90)
+    """Groups of near copies among all documents: three-word shingles that agree to 90 percent.
+
+    Parts are larger than usual: of each set more shingles then lie together, and its key compresses better on disk.
+    """
+    found = similar_documents(documents(spark, tables_dir), words=3, percent=90, part_size=5 * PART_SHINGLES)
     return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
                         F.col("component").alias("component_id"))
