@@ -15,7 +15,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A measure: optional sign, then digits only (no blanks, no fraction or exponent).
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+# The next number of a JSON text, after strings and anything else that is no number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Numbers that are read back in another form than they were written in.
+_REWRITTEN_NUMBER = r"[0-9][.eE]|-0"
 
 _UNSUPPORTED = (
     re.compile(r"\[\s*\?"),          # filter  [?(...)]
@@ -69,6 +73,11 @@ def json_object_text(doc: Column | str) -> Column:
     return F.when(doc.rlike(r"^[ \t\r\n]*\{") & alone & first, doc)
 
 
+def numbers_as_text(doc: Column) -> Column:
+    """The JSON document with its numbers as strings, so that paths give them as written: 2.50, not 2.5."""
+    return F.when(doc.rlike(_REWRITTEN_NUMBER), F.regexp_replace(doc, _NEXT_NUMBER, '$1"$2"')).otherwise(doc)
+
+
 def json_path_text(doc: Column | str, path: str) -> Column:
     """Text of the value at ``path``: a string's content, or a number's literal.
 

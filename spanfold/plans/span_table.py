@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanfold.functions.json_paths import json_object_text, json_path_text, strict_long
+from spanfold.functions.json_paths import json_object_text, json_path_text, numbers_as_text, strict_long
 from spanfold.functions.time import (
     event_ms,
     ms_to_timestamp,
@@ -90,7 +90,7 @@ def dimension_extract_job(spark: SparkSession, tables_dir: str, strict: bool = F
     JSON object; ``strict`` fails the job on such a row instead.
     """
     df = spans(spark, tables_dir)
-    obj = json_object_text("attributes")
+    obj = numbers_as_text(json_object_text("attributes"))
     cols = [F.get_json_object(obj, p).alias(name) for name, p in DIMENSION_PATHS]
     out = df.select("trace_id", "span_id", *cols)
     ok = F.lit(True)

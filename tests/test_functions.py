@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from spanfold.functions.json_paths import is_supported_path, json_path_text, normalize_path, strict_long
+from spanfold.functions.json_paths import is_supported_path, json_path_text, normalize_path, numbers_as_text, strict_long
 from spanfold.functions.time import event_ms, floor_div, wall_clock, window_index
 
 
@@ -63,3 +63,18 @@ def test_paths():
         assert is_supported_path(ok), ok
     for bad in ("$..service", "$.*", "$.a[-1]", "$.a[0:2]", "$.a[?(@.b)]", "$.length()", "$.keys(1)", "$.concat($.a,$.b)", "$"):
         assert not is_supported_path(bad), bad
+
+
+def test_numbers_keep_their_literal(spark):
+    docs = {'{"a":2.50,"b":[1E5,-0, 7],"c":"x: 2.50, \\"9.0\\""}': ("2.50", "1E5", "-0", 'x: 2.50, "9.0"'),
+            '{ "a" : -1.0e+3 , "b" : [true, 3, 1.10], "c" : "" }': ("-1.0e+3", "true", "3", ""),
+            '{"a":200,"b":[0.0],"c":"é\\\\"}': ("200", "0.0", None, "é\\")}
+    df = spark.createDataFrame([(d,) for d in docs], "d string")
+    text = numbers_as_text(F.col("d"))
+    got = df.select("d", *(F.get_json_object(text, p) for p in ("$.a", "$.b[0]", "$.b[1]", "$.c"))).collect()
+    assert {r[0]: tuple(r[1:]) for r in got} == docs
+
+
+def test_a_trailing_line_break_is_no_integer(spark):
+    df = spark.createDataFrame([("12\n",), ("12",), ("\n12",)], "t string")
+    assert [r[0] for r in df.select(strict_long(F.col("t"))).collect()] == [None, 12, None]
