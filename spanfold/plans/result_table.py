@@ -53,6 +53,18 @@ def sharded_write_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shards.read_shards(spark, paths).select("shard", "timestamp", "service", "count")
 
 
+def shard_retry_cleanup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the series in its shards, keep each result once, and read all shards as a new process finds them."""
+    points, location = series_points(spark, tables_dir), work_dir(spark, "sharded")
+    name, reopened = unique_name("sharded"), unique_name("reopened")
+    held = shards.ensure_sharded_table(spark, name, location, [r[0] for r in points.select("shard").distinct().collect()])
+    for k in held:
+        tables.append(points.where(F.col("shard") == k).drop("shard"), shards.shard_table(name, k))
+    shards.remove_repeats(spark, name, held)
+    shards.ensure_sharded_table(spark, reopened, location)
+    return spark.table(reopened).select("timestamp", "service", "count")
+
+
 ARCHIVE_COLUMNS = (("service", "string"), ("hour", "timestamp_ntz"), ("points", "bigint"), ("total", "bigint"),
                    ("peak", "bigint"))
 
@@ -89,3 +101,5 @@ DAY_PARTITIONS_SQL = """
 SELECT CAST("timestamp" AS DATE) AS day, count(*) AS "rows" FROM series_points GROUP BY 1"""
 
 SHARDED_TABLE_SQL = 'SELECT "timestamp", service, "count" FROM series_points'
+
+SHARD_RETRY_CLEANUP_SQL = 'SELECT DISTINCT "timestamp", service, "count" FROM series_points'

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("span_messages", "trace_batches", "span_events", "series_points", "rollup_specs", "events")
@@ -25,6 +26,8 @@ def _norm_value(v):
     import datetime as dt
     if v is None:
         return None
+    if isinstance(v, np.ndarray):
+        return tuple(_norm_value(x) for x in v)
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
         return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and pd.isna(v):
