@@ -15,19 +15,19 @@ these small rows rather than by shuffling payloads.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanfold.functions.time import epoch_ms_of_ntz, floor_div, ms_to_timestamp, truncating_div, wall_clock
-from spanfold.operators.flatten import span_rows
+from spanfold.functions.time import epoch_ms_of_ntz, event_ms, floor_div, ms_to_timestamp, truncating_div, wall_clock
 from spanfold.operators.partials import identical_copies, merged_partials, method_value, partial_aggregates
 from spanfold.operators.spec_rollup import dimension_names, record_measure, record_text
 from spanfold.plans.traces import log_line
 from spanfold.session import read_table, unique_name, work_dir
 from spanfold.sinks import tables
 from spanfold.sinks.conform import conform
-from spanfold.sources.otlp import decode_payloads
+from spanfold.sources.otlp import decode_payloads, decode_spans, undecodable_payloads
 from spanfold.spec import RollupSpec, shipped_spec
 
 QUEUE_KEY = ["topic", "kafka_partition", "kafka_offset"]
@@ -37,10 +37,25 @@ SHIPPED_WINDOW_MS = 5_000
 LATENESS_MS = 10_000
 
 
+QUEUE_COLUMNS = [*QUEUE_KEY, "kafka_timestamp", "value"]
+
+
 def decode_queue(records: DataFrame) -> DataFrame:
-    """Decode the payloads of queue records (batch or stream)."""
-    cols = [*QUEUE_KEY, "kafka_timestamp", "value"]
-    return decode_payloads(records.select(*cols), "value")
+    """Decode the payloads of queue records (batch or stream) into nested trace rows."""
+    return decode_payloads(records.select(*QUEUE_COLUMNS), "value")
+
+
+def queue_spans(records: DataFrame, fields: Sequence[str] = ("start_time_unix_nano",)) -> DataFrame:
+    """One row per span of the queue records, and one per record that cannot be decoded.
+
+    ``_copy`` tells the records apart, as a record may have been read several times.
+    """
+    return decode_spans(records.select(*QUEUE_COLUMNS, F.monotonically_increasing_id().alias("_copy")), fields)
+
+
+def timed_spans(decoded: DataFrame) -> DataFrame:
+    """The span rows of :func:`queue_spans`, with ``event_ms``."""
+    return decoded.where("decode_error IS NULL").withColumn("event_ms", event_ms("start_time_unix_nano"))
 
 
 def quarantine_rows(decoded: DataFrame, deduplicated: bool = False) -> DataFrame:
@@ -70,7 +85,7 @@ def span_values(spans: DataFrame, spec: RollupSpec, strict: bool = True) -> Data
 
 def record_partials(decoded: DataFrame, unit_ms: int, spec: RollupSpec | None = None,
                     deduplicated: bool = False) -> DataFrame:
-    """Partial rows per record, spec dimensions and event-time unit.
+    """Partial rows per record, spec dimensions and event-time unit, from the rows of :func:`queue_spans`.
 
     Spans are reduced inside each record before anything moves. Redelivered
     copies of a record give identical partial rows and are collapsed on them,
@@ -80,11 +95,7 @@ def record_partials(decoded: DataFrame, unit_ms: int, spec: RollupSpec | None =
     """
     spec = spec or shipped_spec()
     dims = dimension_names(spec)
-    ok = decoded.where(F.col("decode_error").isNull())
-    if not deduplicated:
-        ok = ok.withColumn("_copy", F.monotonically_increasing_id())
-    keep = [*QUEUE_KEY, "kafka_timestamp"] + ([] if deduplicated else ["_copy"])
-    spans = span_values(span_rows(ok, keep), spec)
+    spans = span_values(timed_spans(decoded), spec)
     order = F.struct("kafka_timestamp", "kafka_partition", "kafka_offset", "resource_index", "scope_index",
                      "span_index")
     unit = floor_div("event_ms", unit_ms).alias("_unit")
@@ -119,7 +130,7 @@ def result_columns(spec: RollupSpec | None = None) -> tuple[tuple[str, str], ...
 def decode_quarantine(spark: SparkSession, records: DataFrame, name: str | None = None) -> DataFrame:
     """Append the undecodable records to their own table and return that table."""
     name = name or unique_name("quarantine")
-    rows = quarantine_rows(decode_queue(records))
+    rows = quarantine_rows(undecodable_payloads(records.select(*QUEUE_COLUMNS)))
     location = work_dir(spark, "quarantine")
     cols = ", ".join(f"`{n}` {t}" for n, t in QUARANTINE_COLUMNS)
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({cols}) USING parquet LOCATION '{location}'")
@@ -140,7 +151,7 @@ def span_rollup_backfill(spark: SparkSession, records: DataFrame, table: str,
     day-partitioned result table ``table``.
     """
     spec = spec or shipped_spec()
-    decoded = decode_queue(records).persist()
+    decoded = queue_spans(records).persist()
     q = quarantine_table or unique_name("quarantine")
     location = work_dir(spark, "quarantine")
     cols = ", ".join(f"`{n}` {t}" for n, t in QUARANTINE_COLUMNS)
@@ -180,7 +191,7 @@ def judged_partials(spark: SparkSession, records: DataFrame, spec: RollupSpec) -
     w = spec.window_seconds * 1000
     checkpoint_dir(spark)
     # The partials feed both the close times and the row join: decode once, keep the small rows.
-    parts = record_partials(decode_queue(records), math.gcd(w, LATENESS_MS), spec).checkpoint(eager=True)
+    parts = record_partials(queue_spans(records), math.gcd(w, LATENESS_MS), spec).checkpoint(eager=True)
     return apply_closing(parts, event_ms="min_ms", arrival="kafka_timestamp", window_ms=w, lateness_ms=LATENESS_MS)
 
 

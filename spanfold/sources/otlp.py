@@ -1,10 +1,11 @@
-"""Decode OTLP ``TracesData`` protobuf payloads into nested trace rows.
+"""Decode OTLP ``TracesData`` protobuf payloads into flat span rows, or into nested trace rows.
 
 Spark has no built-in protobuf reader here, so payloads are decoded on the
 executors, in Arrow batches, with the protobuf runtime and a message
 description of the public OTLP trace schema (declared below; no generated code
-or ``protoc`` is needed). The output has the same nested shape as a decoded
-trace batch, so flattening and rollups are the same Spark code for both.
+or ``protoc`` is needed). :func:`decode_spans` gives one row per span with only the fields
+asked for; jobs over the queue use it. :func:`decode_payloads` gives the nested shape of a
+decoded trace batch.
 
 Every field of the trace schema is declared, so the parser checks the whole
 payload: a truncated or corrupt payload, a broken nested message or a string
@@ -14,11 +15,14 @@ An empty payload is a valid ``TracesData`` with no spans.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from spanfold.operators.flatten import SERVICE_KEY, UNKNOWN_SERVICE
 
 # Public OTLP field numbers (opentelemetry/proto common/v1, resource/v1, trace/v1).
 # Each entry: (name, number, type, label, message type name or None).
@@ -169,6 +173,119 @@ def decode_one(payload: bytes | None):
     return None, _traces_to_rows(msg)
 
 
+#: What :func:`decode_spans` can give of a span: Arrow type, Spark type, and how it is read.
+_ATTRIBUTES_DDL = ("array<struct<key: string, value: struct<string_value: string, bool_value: boolean, int_value: bigint, "
+                   "double_value: double>>>")
+SPAN_FIELDS = {
+    "trace_id": (pa.string(), "string", lambda sp: sp.trace_id.hex()),
+    "span_id": (pa.string(), "string", lambda sp: sp.span_id.hex()),
+    "parent_span_id": (pa.string(), "string", lambda sp: sp.parent_span_id.hex() or None),
+    "name": (pa.string(), "string", lambda sp: sp.name),
+    "kind": (pa.int32(), "int", lambda sp: sp.kind),
+    "start_time_unix_nano": (pa.int64(), "bigint", lambda sp: _to_signed64(sp.start_time_unix_nano)),
+    "end_time_unix_nano": (pa.int64(), "bigint", lambda sp: _to_signed64(sp.end_time_unix_nano)),
+    "status_code": (pa.int32(), "int", lambda sp: sp.status.code),
+    "attributes": (pa.list_(_KV), _ATTRIBUTES_DDL,
+                   lambda sp: [{"key": kv.key, "value": _any_value(kv.value)} for kv in sp.attributes]),
+}
+PLACES = ("resource_index", "scope_index", "span_index")
+#: Spans that a task holds in Python before it hands them on, or those of one payload if it has more.
+BATCH_SPANS = 50_000
+
+
+def _service(resource_spans) -> str:
+    """The service that the last ``service.name`` attribute of a resource names."""
+    named = [kv.value for kv in resource_spans.resource.attributes if kv.key == SERVICE_KEY]
+    return named[-1].string_value if named else UNKNOWN_SERVICE
+
+
+def _span_batches(value_col: str, keep: list[str], fields: Sequence[str]):
+    names = [*PLACES, "service", *fields, "payload", "decode_error"]
+    types = [pa.int32()] * len(PLACES) + [pa.string()] + [SPAN_FIELDS[f][0] for f in fields] + [pa.binary(), pa.string()]
+    readers = [SPAN_FIELDS[f][2] for f in fields]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        message = traces_data_class()
+        for batch in batches:
+            record: list[int] = []
+            columns: list[list] = [[] for _ in names]
+
+            def filled() -> pa.RecordBatch:
+                kept = [batch.column(k).take(pa.array(record, pa.int64())) for k in keep]
+                values = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+                return pa.RecordBatch.from_arrays([*kept, *values], names=[*keep, *names])
+
+            def add(i: int, *values) -> None:
+                record.append(i)
+                for column, value in zip(columns, values, strict=True):
+                    column.append(value)
+
+            blank = [None] * (len(names) - 2)
+            for i, value in enumerate(batch.column(value_col)):
+                payload = value.as_py()
+                if payload is None:
+                    add(i, *blank, None, NULL_VALUE)
+                    continue
+                try:
+                    traces = message.FromString(payload)
+                except Exception:
+                    add(i, *blank, payload, UNDECODABLE)
+                    continue
+                for r, resource in enumerate(traces.resource_spans):
+                    service = _service(resource)
+                    for s, scope in enumerate(resource.scope_spans):
+                        for n, span in enumerate(scope.spans):
+                            add(i, r, s, n, service, *(read(span) for read in readers), None, None)
+                if len(record) >= BATCH_SPANS:
+                    yield filled()
+                    record, columns = [], [[] for _ in names]
+            yield filled()
+
+    return run
+
+
+def _schema(df: DataFrame, keep: list[str], added: str) -> str:
+    return ", ".join([f"{StructType([df.schema[c]]).toDDL()}" for c in keep] + [added])
+
+
+def decode_spans(df: DataFrame, fields: Sequence[str], value_col: str = "value") -> DataFrame:
+    """One row per span of each payload: its place in the payload, ``service`` and the ``fields`` asked for.
+
+    A null or undecodable payload gives one row with ``decode_error`` and ``payload``, and null for the rest;
+    a payload without spans gives none. The other columns of ``df`` are repeated in each row.
+    """
+    df = _on_all_cores(df)
+    keep = [c for c in df.columns if c != value_col]
+    added = ", ".join([*(f"{p} int" for p in PLACES), "service string", *(f"{f} {SPAN_FIELDS[f][1]}" for f in fields),
+                       "payload binary", "decode_error string"])
+    return df.mapInArrow(_span_batches(value_col, keep, fields), _schema(df, keep, added))
+
+
+def undecodable_payloads(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Only the rows whose payload is null or undecodable, with ``payload`` and ``decode_error`` in place of the value."""
+    df = _on_all_cores(df)
+    keep = [c for c in df.columns if c != value_col]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        message = traces_data_class()
+
+        def error(payload: bytes | None) -> str | None:
+            if payload is None:
+                return NULL_VALUE
+            try:
+                message.FromString(payload)
+            except Exception:
+                return UNDECODABLE
+            return None
+
+        for batch in batches:
+            errors = pa.array([error(v.as_py()) for v in batch.column(value_col)], pa.string())
+            columns = [*(batch.column(k) for k in keep), batch.column(value_col).cast(pa.binary()), errors]
+            yield pa.RecordBatch.from_arrays(columns, names=[*keep, "payload", "decode_error"]).filter(errors.is_valid())
+
+    return df.mapInArrow(run, _schema(df, keep, "payload binary, decode_error string"))
+
+
 def _decode_batches(value_col: str, keep: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,20 +302,20 @@ def _decode_batches(value_col: str, keep: list[str]):
     return run
 
 
+def _on_all_cores(df: DataFrame) -> DataFrame:
+    """Spread rows that are held in few files, as decoding is CPU-bound; large inputs are not moved."""
+    from spanfold.session import ship_package
+
+    ship_package(df.sparkSession)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if not df.isStreaming and df.rdd.getNumPartitions() < cores else df
+
+
 def decode_payloads(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Decode each payload. Replaces ``value`` with ``payload`` (kept only for records
     that failed), ``decode_error`` (null, ``null`` or ``undecodable``) and
     ``resource_spans`` (null unless decoded). Works on batch and streaming input."""
-    from spanfold.session import ship_package
-
-    spark = df.sparkSession
-    ship_package(spark)
-    if not df.isStreaming:
-        # Decoding is CPU-bound: a queue held in few files still uses every core.
-        # Large inputs already arrive in many partitions and are not reshuffled.
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+    df = _on_all_cores(df)
     keep = [c for c in df.columns if c != value_col]
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != value_col]
     schema = ", ".join([*fields, "payload binary", "decode_error string",

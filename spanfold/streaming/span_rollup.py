@@ -23,8 +23,8 @@ from spanfold.operators.spec_rollup import dimension_names
 from spanfold.plans.messages import (
     LATENESS_MS,
     QUARANTINE_COLUMNS,
-    decode_queue,
     quarantine_rows,
+    queue_spans,
     record_partials,
     result_log_lines,
     result_columns,
@@ -56,7 +56,7 @@ class SpanRollupStream:
         return self.spec or shipped_spec()
 
     def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        decoded = decode_queue(batch).persist()
+        decoded = queue_spans(batch).persist()
         self._decoded = decoded
         write_batch(quarantine_rows(decoded, deduplicated=True), self.quarantine_table, batch_id, by_day=False)
         unit = math.gcd(self._spec().window_seconds * 1000, LATENESS_MS)
