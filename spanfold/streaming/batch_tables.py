@@ -95,12 +95,15 @@ def _stored_parts(spark: SparkSession, location: str, by_day: bool) -> tuple[int
 
 def write_batch(df: DataFrame, name: str, batch_id: int, by_day: bool,
                 order_by: Sequence[str] | None = None, time_col: str = "timestamp") -> None:
-    """Store one micro-batch's rows under ``batch_id``; safe to repeat for the same batch."""
+    """Store one micro-batch's rows under ``batch_id``; safe to repeat for the same batch.
+
+    A table stored ``by_day`` takes the day from ``df`` if it has the column, else from ``time_col``.
+    """
     spark = df.sparkSession
     cols = [f.name for f in spark.table(name).schema.fields if f.name not in ("day", BATCH)]
     root = f"{table_location(spark, name).rstrip('/')}/_batches/{batch_id}/{uuid.uuid4().hex}"
     if by_day:
-        staged = with_day(df.select(*cols), time_col)
+        staged = df.select(*cols, "day") if "day" in df.columns else with_day(df.select(*cols), time_col)
         # Ranges of the storage order: a large day is written by several tasks, each a sorted stretch.
         ordered = storage_order(staged, order_by) if order_by else staged
         ordered.select(*cols, "day").write.partitionBy("day").parquet(root)
