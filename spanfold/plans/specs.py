@@ -186,7 +186,8 @@ def wide_text(path: str) -> Column:
 def first_measures(spans: DataFrame, specs: list[tuple[int, RollupSpec]]) -> DataFrame:
     """For each spec, the measure of the first span to arrive by its dimensions and window.
 
-    All specs share one pass over ``spans`` and one shuffle. A spec that any span fails has no rows.
+    All specs share one pass over ``spans`` and one shuffle, whose grouped rows are checkpointed. A spec that any
+    span fails has no rows.
     """
     def values(spec_id: int, spec: RollupSpec) -> Column:
         path = spec.measure.path
@@ -197,8 +198,9 @@ def first_measures(spans: DataFrame, specs: list[tuple[int, RollupSpec]]) -> Dat
 
     rows = spans.select("event_ms", "arrival", F.explode(F.array(*(values(*s) for s in specs))).alias("r"))
     failed = F.col("m").isNull() | F.exists("dims", lambda d: d.isNull())
+    checkpoint_dir(spans.sparkSession)
     series = rows.select("event_ms", "arrival", "r.*").groupBy("spec_id", "dims", "window").agg(
-        F.min("event_ms").alias("ms"), F.min_by("m", "arrival").alias("value"), F.max(failed).alias("failed"))
+        F.min("event_ms").alias("ms"), F.min_by("m", "arrival").alias("value"), F.max(failed).alias("failed")).checkpoint()
     void = series.where("failed").select("spec_id").distinct()
     return series.join(F.broadcast(void), "spec_id", "left_anti").select(
         "spec_id", wall_clock("ms").alias("timestamp"), "dims", "value")

@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import Counter
 
+from spanfold.plans import result_table, traces
 from spanfold.session import unique_name, work_dir
 from spanfold.sinks import shards, tables
 from tests.compare import spark_rows
@@ -41,3 +42,9 @@ def test_a_day_filter_reads_only_that_day_of_each_shard(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("PartitionFilters: [isnotnull(day") == 3, plan
     assert found.count() == 3
+
+
+def test_new_rows_are_spread_over_all_shards_and_none_is_lost(spark, odd_dir):
+    stored = result_table.sharded_write_job(spark, odd_dir)
+    assert {r.shard for r in stored.select("shard").distinct().collect()} == {1, 2, 3, 4}
+    assert spark_rows(stored.drop("shard")) == spark_rows(traces.shipped_spec_backfill_job(spark, odd_dir))
