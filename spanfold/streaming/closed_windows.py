@@ -22,9 +22,9 @@ the handler sees it and any spec method can be finished from them.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanfold.functions.time import floor_div
@@ -41,13 +41,14 @@ class ClosedWindowRollup:
     one event-time unit (``gcd(window, lateness)``) and share one arrival.
     ``emit`` receives the closed windows (``dims``, ``_window``, the partial
     columns and ``closed_at``, the arrival that closed the window) with the
-    batch id and must be idempotent per batch id.
+    batch id and must be idempotent per batch id. ``merges`` names further
+    columns of the partial rows, each with the aggregate that folds it.
     """
 
     def __init__(self, *, state_dir: str, window_ms: int, dims: Sequence[str], arrival: str,
                  prepare: Callable[[DataFrame, int], DataFrame],
                  emit: Callable[[DataFrame, int], None],
-                 lateness_ms: int = DEFAULT_LATENESS_MS) -> None:
+                 lateness_ms: int = DEFAULT_LATENESS_MS, merges: Mapping[str, Column] | None = None) -> None:
         self.state = BatchState(state_dir)
         self.window_ms = window_ms
         self.lateness_ms = lateness_ms
@@ -55,6 +56,8 @@ class ClosedWindowRollup:
         self.arrival = arrival
         self.prepare = prepare
         self.emit = emit
+        self.columns = [*PARTIAL_COLUMNS, *(merges or {})]
+        self.folds = [*merged_partials(), *(fold.alias(name) for name, fold in (merges or {}).items())]
 
     def _unit_span(self, rows: DataFrame, max_prev: int | None) -> int | None:
         """Bound on the event-time units the close-time scan covers, from one pass over the cached rows.
@@ -86,7 +89,7 @@ class ClosedWindowRollup:
             prev = prev.persist()
             meta = prev.where(F.col("_kind") == "meta").select("max_ms").first()
             max_prev = meta["max_ms"] if meta else None
-            open_prev = prev.where(F.col("_kind") == "open").select(*self.dims, "_window", *PARTIAL_COLUMNS)
+            open_prev = prev.where(F.col("_kind") == "open").select(*self.dims, "_window", *self.columns)
         else:
             max_prev = None
             open_prev = None
@@ -97,17 +100,17 @@ class ClosedWindowRollup:
         few = closes.count() <= BROADCAST_WINDOWS  # one row per window; live traffic has few, each with many rows
         arrival_type = rows.schema[self.arrival].dataType
         fresh = rows.select(*self.dims, floor_div("min_ms", w).alias("_window"), self.arrival,
-                            *PARTIAL_COLUMNS, F.lit(False).alias("_held"))
+                            *self.columns, F.lit(False).alias("_held"))
         if open_prev is not None:
             fresh = fresh.unionByName(open_prev.select(
-                *self.dims, "_window", F.lit(None).cast(arrival_type).alias(self.arrival), *PARTIAL_COLUMNS,
+                *self.dims, "_window", F.lit(None).cast(arrival_type).alias(self.arrival), *self.columns,
                 F.lit(True).alias("_held")))
         judged = fresh.join(F.broadcast(closes) if few else closes, "_window", "left")
         on_time = F.col("closed_at").isNull() | (F.col(self.arrival) <= F.col("closed_at"))
         if max_prev is not None:
             on_time = on_time & ((F.col("_window") + 1) * F.lit(w) + F.lit(lat) > F.lit(max_prev))
         merged = (judged.where(F.col("_held") | on_time).groupBy(*self.dims, "_window")
-                  .agg(*merged_partials(), F.min("closed_at").alias("closed_at"))
+                  .agg(*self.folds, F.min("closed_at").alias("closed_at"))
                   .persist())
 
         self.emit(merged.where(F.col("closed_at").isNotNull()), batch_id)
