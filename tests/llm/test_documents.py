@@ -50,11 +50,40 @@ def test_benchmark_hits_match_every_window(odd_docs, benchmark, block_bytes):
 
 def test_license_places(odd_docs, no_docs):
     notices = license_scan.PHRASES + license_scan.NOTICES
-    found = {r["key"]: r for r in license_scan.license_places(odd_docs, F.col("doc_id"), F.col("text"), notices).collect()}
+    found = {r["key"]: r for r in license_scan.license_places(
+        odd_docs, F.col("doc_id"), F.col("text"), license_scan.PHRASES, license_scan.NOTICES).collect()}
     assert [(notices[p["notice"]].label, p["word"]) for p in found[15]["places"]] == [
         ("cc-by", 3), ("gpl", 7), ("reserved", 0)]
     assert found[0]["n_words"] == 0 and found[0]["places"] == []
-    assert license_scan.license_places(no_docs, F.col("doc_id"), F.col("text"), notices).count() == 0
+    assert license_scan.license_places(no_docs, F.col("doc_id"), F.col("text"), (), license_scan.NOTICES).count() == 0
+
+
+def test_changed_notices_are_told_from_chance_phrases(spark):
+    wording = {n.label: n.wording for n in reversed(license_scan.NOTICES)}
+    texts = {
+        "mit": "x " * 40 + wording["mit"].replace("this software", "this excellent little software").replace("merge, ", ""),
+        "apache-2.0": "\n".join(f"# {line}" for line in wording["apache-2.0"].replace("this file", "it").split(" ")),
+        "gpl,lgpl": wording["lgpl"].replace("version 3", "version 2.1"),
+        "": "Then permission is hereby granted, free of charge, for the children to enter the garden after noon.",
+        "reserved": "Redistribution and use in source and binary forms was discussed. All rights reserved."}
+    rows = spark.createDataFrame([(k, v) for k, v in texts.items()], "label string, text string")
+    notices = license_scan.PHRASES + license_scan.NOTICES
+    found = license_scan.license_places(rows, F.col("label"), F.col("text"), license_scan.PHRASES, license_scan.NOTICES)
+    for row in found.collect():
+        assert ",".join(sorted({notices[p["notice"]].label for p in row["places"]})) == row["key"]
+        assert all(0 < p["match"] <= 1 for p in row["places"])
+
+
+def test_phrases_stand_wherever_their_words_do(spark):
+    rng = random.Random(4)
+    words = ["cc", "by", "general", "public", "license", "all", "rights", "reserved", "x"]
+    texts = [" ".join(rng.choices(words, k=rng.randrange(60))) for _ in range(200)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    for row in license_scan.license_places(rows, F.col("text"), F.col("text"), license_scan.PHRASES, ()).collect():
+        split = row["key"].split()
+        expected = {(k, i) for k, n in enumerate(license_scan.PHRASES) for i in range(len(split))
+                    if split[i:i + len(n.phrase.split())] == n.phrase.split()}
+        assert sorted((p["notice"], p["word"]) for p in row["places"]) == sorted(expected)
 
 
 def test_counts_of_one_text():
