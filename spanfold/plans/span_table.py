@@ -115,14 +115,13 @@ def measure_extract_job(spark: SparkSession, tables_dir: str, strict: bool = Fal
     return out
 
 
-def measure_rejects(df: DataFrame, doc: str, path: str) -> DataFrame:
-    """Rows whose measure cannot be read, with the reason."""
+def reject_reason(doc: str, path: str) -> Column:
+    """Why the measure at ``path`` of a record cannot be read; null if it can."""
     text = json_path_text(doc, path)
-    reason = (F.when(F.col(doc).isNull(), F.lit("null record"))
-              .when(json_object_text(doc).isNull(), F.lit("not a JSON object"))
-              .when(text.isNull(), F.lit("missing or null value"))
-              .when(strict_long(text).isNull(), F.lit("not a 64-bit integer")))
-    return df.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (F.when(F.col(doc).isNull(), F.lit("null record"))
+            .when(json_object_text(doc).isNull(), F.lit("not a JSON object"))
+            .when(text.isNull(), F.lit("missing or null value"))
+            .when(strict_long(text).isNull(), F.lit("not a 64-bit integer")))
 
 
 # --- rollups ---------------------------------------------------------------
@@ -200,22 +199,22 @@ def multi_dimension_rollup_job(spark: SparkSession, tables_dir: str) -> DataFram
 def event_table_rollup_job(spark: SparkSession, tables_dir: str, reject_dir: str | None = None) -> DataFrame:
     """Payload bytes per service and minute, the measure read strictly by path.
 
-    The spans left out are written, with the reason, to a reject report.
+    The spans left out are written, with the reason, to a reject report. Records are read and parsed once: one
+    grouping gives the windows and, each in a group of its own, the spans left out.
     """
-    from spanfold.session import work_dir
+    from spanfold.session import checkpoint_dir, work_dir
 
     report = reject_dir or f"{work_dir(spark, 'event-table')}/rejects"
-    event_table_rejects(spark, tables_dir).write.mode("errorifexists").parquet(report)
-    df = _measured(spark, tables_dir, PAYLOAD_BYTES_PATH)
-    out = window_rollup(df, event_ms="event_ms", window_seconds=60, dims=["service"],
-                        measure="v", method="sum", value_name="bytes", require_measure=True)
-    return out.select("timestamp", "service", "bytes")
-
-
-def event_table_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The spans that ``event_table_rollup_job`` leaves out, with the reason."""
-    df = spans(spark, tables_dir).select("trace_id", "span_id", "service_name", "attributes")
-    return measure_rejects(df, "attributes", PAYLOAD_BYTES_PATH)
+    checkpoint_dir(spark)
+    left_out = F.when(F.col("v").isNull(), F.struct(
+        "trace_id", "span_id", "service_name", "attributes", reject_reason("attributes", PAYLOAD_BYTES_PATH).alias("reason")))
+    groups = (_measured(spark, tables_dir, PAYLOAD_BYTES_PATH)
+              .groupBy("service", window_start_ms("event_ms", 60_000).alias("window_ms"), left_out.alias("left_out"))
+              .agg(F.min("event_ms").alias("earliest_ms"), F.sum("v").alias("bytes"), F.count("*").alias("spans"))
+              .checkpoint())
+    rejects = groups.where("left_out IS NOT NULL").select("left_out.*", F.explode(F.sequence(F.lit(1), "spans")).alias("copy"))
+    rejects.drop("copy").write.mode("errorifexists").parquet(report)
+    return groups.where("left_out IS NULL").select(wall_clock("earliest_ms").alias("timestamp"), "service", "bytes")
 
 
 # --- the same rollup over a generic event table ----------------------------

@@ -103,9 +103,23 @@ def test_each_spec_has_a_table_with_its_declared_columns(spark, tmp_path):
     assert sorted(map(tuple, union.collect())) == sorted(map(tuple, alone.collect()))
 
 
-def test_event_table_rejects_have_reasons(spark, sf001):
-    rej = span_table.event_table_rejects(spark, sf001)
+def test_event_table_rejects_have_reasons(spark, sf001, tmp_path):
+    span_table.event_table_rollup_job(spark, sf001, f"{tmp_path}/rejects")
+    rej = spark.read.parquet(f"{tmp_path}/rejects")
+    assert rej.columns == ["trace_id", "span_id", "service_name", "attributes", "reason"]
     reasons = {r.reason for r in rej.select("reason").distinct().collect()}
     assert reasons <= {"null record", "not a JSON object", "missing or null value", "not a 64-bit integer"}
     kept = span_table._measured(spark, sf001, span_table.PAYLOAD_BYTES_PATH).where("v IS NOT NULL").count()
     assert kept + rej.count() == spark.read.parquet(f"{sf001}/span_events.parquet").count()
+
+
+def test_event_table_counts_copies_in_both_outputs(spark, tmp_path):
+    good, bad = '{"payload.bytes": "+7"}', '{"payload.bytes": 7.5}'
+    rows = [("t", "a", None, 60_000_000_000, good), ("t", "a", None, 60_000_000_000, good),
+            ("t", "b", None, 61_000_000_000, bad), ("t", "b", None, 61_000_000_000, bad), (None, None, "x", 0, None)]
+    spark.createDataFrame(rows, "trace_id string, span_id string, service_name string, start_time_unix_nano bigint, "
+                                "attributes string").write.parquet(f"{tmp_path}/span_events.parquet")
+    kept = span_table.event_table_rollup_job(spark, str(tmp_path), f"{tmp_path}/rejects").collect()
+    assert [(r.service, r.bytes) for r in kept] == [("_unknown", 14)]
+    assert Counter(map(tuple, spark.read.parquet(f"{tmp_path}/rejects").collect())) == {
+        ("t", "b", None, bad, "not a 64-bit integer"): 2, (None, None, "x", None, "null record"): 1}
