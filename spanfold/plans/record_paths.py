@@ -51,9 +51,12 @@ def record_values(record: str | None) -> list[dict]:
     Anything but a valid JSON object has no paths, nor has one nested deeper than the interpreter can follow.
     """
     try:
-        if record is None or not isinstance(_JSON.decode(record), dict):
+        members = None if record is None else _JSON.decode(record)
+        if not isinstance(members, dict):
             return []
-        todo = [([], _members(record, record.index("{"))[0])]
+        if "[" in record:  # lists are read again, for their text
+            members = _members(record, record.index("{"))[0]
+        todo = [([], members)]
     except (ValueError, RecursionError):
         return []
     values = []
@@ -64,7 +67,8 @@ def record_values(record: str | None) -> list[dict]:
             if isinstance(value, dict):
                 todo.append((path, value))
             elif value is not None:
-                values.append({"path": path, "value": _encodable(value)})
+                text = str(value).lower() if isinstance(value, bool) else _encodable(value)
+                values.append({"path": path, "value": text})
     return values
 
 
