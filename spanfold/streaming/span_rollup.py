@@ -123,12 +123,13 @@ def span_events_stream_rollup(spark: SparkSession, stream: DataFrame, *, checkpo
 
     w = window_seconds * 1000
 
+    # Measures are read before the handler keeps a batch: once for each span, and the batch stays small.
+    measured = stream.select(service_of().alias("service"), event_ms("start_time_unix_nano").alias("event_ms"), "ingested_at",
+                             measure_column("attributes", PAYLOAD_BYTES_PATH).alias("v"))
+
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        ms = event_ms("start_time_unix_nano")
-        v = measure_column("attributes", PAYLOAD_BYTES_PATH)
-        rows = (batch.select(service_of().alias("service"), ms.alias("event_ms"), "ingested_at", v.alias("v"))
-                .where(F.col("v").isNotNull()))
-        return (rows.groupBy("service", "ingested_at", floor_div("event_ms", math.gcd(w, LATENESS_MS)).alias("_unit"))
+        return (batch.where(F.col("v").isNotNull())
+                .groupBy("service", "ingested_at", floor_div("event_ms", math.gcd(w, LATENESS_MS)).alias("_unit"))
                 .agg(*partial_aggregates(F.col("v"), None, F.col("event_ms"))))
 
     def emit(closed: DataFrame, batch_id: int) -> None:
@@ -140,7 +141,7 @@ def span_events_stream_rollup(spark: SparkSession, stream: DataFrame, *, checkpo
     handler = ClosedWindowRollup(state_dir=f"{checkpoint.rstrip('/')}/window_state", window_ms=w,
                                  dims=["service"], arrival="ingested_at", prepare=prepare, emit=emit,
                                  lateness_ms=LATENESS_MS)
-    return (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    return (measured.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
