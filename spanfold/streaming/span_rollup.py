@@ -158,10 +158,10 @@ def span_events_window_closes(spark: SparkSession, stream: DataFrame, *, checkpo
 
     w = window_seconds * 1000
 
+    timed = stream.select(service_of().alias("service"), event_ms("start_time_unix_nano").alias("event_ms"), "ingested_at")
+
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        ms = event_ms("start_time_unix_nano")
-        rows = batch.select(service_of().alias("service"), ms.alias("event_ms"), "ingested_at")
-        return (rows.groupBy("service", "ingested_at", floor_div("event_ms", math.gcd(w, LATENESS_MS)).alias("_unit"))
+        return (batch.groupBy("service", "ingested_at", floor_div("event_ms", math.gcd(w, LATENESS_MS)).alias("_unit"))
                 .agg(*partial_aggregates(F.lit(1).cast("bigint"), None, F.col("event_ms"))))
 
     def emit(closed: DataFrame, batch_id: int) -> None:
@@ -175,5 +175,5 @@ def span_events_window_closes(spark: SparkSession, stream: DataFrame, *, checkpo
     handler = ClosedWindowRollup(state_dir=f"{checkpoint.rstrip('/')}/window_state", window_ms=w,
                                  dims=["service"], arrival="ingested_at", prepare=prepare, emit=emit,
                                  lateness_ms=LATENESS_MS)
-    return (stream.writeStream.outputMode("append").foreachBatch(handler)
+    return (timed.writeStream.outputMode("append").foreachBatch(handler)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -26,7 +26,7 @@ def kept_columns(spark, path, start, monkeypatch) -> set[str]:
     return kept
 
 
-@pytest.mark.parametrize("job", ["span_events_stream_rollup"])
+@pytest.mark.parametrize("job", ["span_events_stream_rollup", "span_events_window_closes"])
 def test_span_streams_keep_no_json(spark, tmp_path, monkeypatch, job):
     kept = kept_columns(spark, tmp_path, lambda stream: getattr(span_rollup, job)(
         spark, stream, checkpoint=f"{tmp_path}/ckpt", table=f"kept_{job}", table_location=f"{tmp_path}/out"), monkeypatch)
