@@ -26,7 +26,7 @@ def _watermarked(stream: DataFrame, choose: Callable[[DataFrame], DataFrame], co
     ensure_batch_table(stream.sparkSession, table, location, columns, by_day=False)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spans = batch.withColumn("event_ms", event_ms("start_time_unix_nano")).persist()
+        spans = batch.persist()
         newest = spans.agg(F.max("event_ms")).first()[0]
         if newest is not None:
             before = state.before(batch.sparkSession, batch_id)
@@ -39,7 +39,10 @@ def _watermarked(stream: DataFrame, choose: Callable[[DataFrame], DataFrame], co
                         batch_id)
         spans.unpersist()
 
-    return stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    # A batch is kept while it is judged, so it holds only what is asked for.
+    stored = [n for n, _ in columns if n in stream.columns]
+    timed = stream.select(*stored, event_ms("start_time_unix_nano").alias("event_ms"))
+    return timed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def span_watermarks(stream: DataFrame, **places: str) -> StreamingQuery:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from spanfold.streaming import span_rollup
+from spanfold.streaming import span_lateness, span_rollup
 from spanfold.streaming.span_rollup import run_until_caught_up
 
 SPANS = ("trace_id string, span_id string, service_name string, start_time_unix_nano bigint, attributes string, "
@@ -26,6 +26,13 @@ def kept_columns(spark, path, start, monkeypatch) -> set[str]:
     return kept
 
 
+@pytest.mark.parametrize("job", ["span_watermarks", "late_spans"])
+def test_lateness_keeps_only_columns_asked_for(spark, tmp_path, monkeypatch, job):
+    kept = kept_columns(spark, tmp_path, lambda stream: getattr(span_lateness, job)(
+        stream, checkpoint=f"{tmp_path}/ckpt", table=f"kept_{job}", location=f"{tmp_path}/out"), monkeypatch)
+    assert "event_ms" in kept and "attributes" not in kept
+
+
 @pytest.mark.parametrize("job", ["span_events_stream_rollup", "span_events_window_closes"])
 def test_span_streams_keep_no_json(spark, tmp_path, monkeypatch, job):
     kept = kept_columns(spark, tmp_path, lambda stream: getattr(span_rollup, job)(
