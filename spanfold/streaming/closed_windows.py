@@ -77,12 +77,21 @@ class ClosedWindowRollup:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        held = []
+
+        def kept(df: DataFrame) -> DataFrame:
+            # What the caller has persisted stays so: another handler may read the same batch.
+            if not df.is_cached:
+                held.append(df.persist())
+            return df
+
+        batch = kept(batch)
         if batch.isEmpty():
             # No rows, so no new event time: state and output stay as they are.
-            batch.unpersist()
+            for df in held:
+                df.unpersist()
             return
-        rows = self.prepare(batch, batch_id).persist()
+        rows = kept(self.prepare(batch, batch_id))
         w, lat = self.window_ms, self.lateness_ms
         prev = self.state.before(spark, batch_id)
         if prev is not None:
@@ -124,7 +133,7 @@ class ClosedWindowRollup:
         self.state.store(state, batch_id)
         merged.unpersist()
         closes.unpersist()
-        rows.unpersist()
-        batch.unpersist()
+        for df in reversed(held):
+            df.unpersist()
         if prev is not None:
             prev.unpersist()

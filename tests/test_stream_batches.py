@@ -1,8 +1,11 @@
 """What the streaming jobs keep of a micro-batch while they work on it."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from spanfold.operators.partials import partial_aggregates
 from spanfold.streaming import span_lateness, span_rollup
+from spanfold.streaming.closed_windows import ClosedWindowRollup
 from spanfold.streaming.span_rollup import run_until_caught_up
 
 SPANS = ("trace_id string, span_id string, service_name string, start_time_unix_nano bigint, attributes string, "
@@ -38,3 +41,13 @@ def test_span_streams_keep_no_json(spark, tmp_path, monkeypatch, job):
     kept = kept_columns(spark, tmp_path, lambda stream: getattr(span_rollup, job)(
         spark, stream, checkpoint=f"{tmp_path}/ckpt", table=f"kept_{job}", table_location=f"{tmp_path}/out"), monkeypatch)
     assert "event_ms" in kept and "attributes" not in kept
+
+
+def test_handlers_share_a_persisted_batch(spark, tmp_path):
+    batch = spark.range(3).select(F.lit("a").alias("service"), F.current_timestamp().alias("at"), F.col("id").alias("ms")).groupBy(
+        "service", "at").agg(*partial_aggregates(F.lit(1).cast("bigint"), None, F.col("ms"))).persist()
+    for seconds in (5, 60):
+        ClosedWindowRollup(state_dir=f"{tmp_path}/{seconds}", window_ms=seconds * 1000, dims=["service"], arrival="at",
+                           prepare=lambda rows, _: rows, emit=lambda closed, _: closed.count())(batch, 0)
+        assert batch.storageLevel.useMemory
+    batch.unpersist()
