@@ -32,14 +32,19 @@ class BatchState:
             found = next((f for f in (self._finished(spark, b) for b in earlier if b < batch_id) if f), None)
         return spark.read.parquet(found) if found else None
 
-    def store(self, state: DataFrame, batch_id: int) -> None:
-        """Keep ``state`` for later batches, and remove this run's own states from before the previous batch."""
+    def store(self, state: DataFrame, batch_id: int) -> DataFrame:
+        """Keep ``state`` for later batches, and return it as it was stored.
+
+        Of this run's own states, only this one and the one before it are left: a replay of the batch needs that.
+        """
         spark = state.sparkSession
         path = f"{self.folder}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
         state.write.parquet(path)
         self._written.append((batch_id, path))
         jvm = spark.sparkContext._jvm
-        for _, old in [w for w in self._written if w[0] < batch_id - 1]:
+        needed = sorted({b for b, _ in self._written})[-2:]
+        for _, old in [w for w in self._written if w[0] not in needed]:
             folder = jvm.org.apache.hadoop.fs.Path(old)
             folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-        self._written = [w for w in self._written if w[0] >= batch_id - 1]
+        self._written = [w for w in self._written if w[0] in needed]
+        return spark.read.schema(state.schema).parquet(path)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spanfold.operators.partials import partial_aggregates
 from spanfold.streaming import span_lateness, span_rollup
+from spanfold.streaming.batch_state import BatchState
 from spanfold.streaming.closed_windows import ClosedWindowRollup
 from spanfold.streaming.span_rollup import run_until_caught_up
 
@@ -51,3 +52,24 @@ def test_handlers_share_a_persisted_batch(spark, tmp_path):
                            prepare=lambda rows, _: rows, emit=lambda closed, _: closed.count())(batch, 0)
         assert batch.storageLevel.useMemory
     batch.unpersist()
+
+
+def test_closed_windows_are_planned_from_stored_files(spark, tmp_path):
+    """The plans of a batch's last steps don't hold those of its first ones."""
+    rows = spark.range(40).select(F.lit("a").alias("service"), F.timestamp_seconds("id").alias("at"), (F.col("id") * 1000).alias("ms"))
+    emitted = []
+    ClosedWindowRollup(
+        state_dir=f"{tmp_path}/state", window_ms=5000, dims=["service"], arrival="at", emit=lambda closed, _: emitted.append(closed),
+        prepare=lambda batch, _: batch.groupBy("service", "at").agg(
+            *partial_aggregates(F.lit(1).cast("bigint"), None, F.col("ms"))))(rows, 0)
+    assert sorted((r._window, r.n) for r in emitted[0].collect()) == [(w, 5) for w in range(5)]
+    plan = emitted[0]._jdf.queryExecution().executedPlan().toString()
+    assert "InMemoryTableScan" not in plan and "Exchange" not in plan
+
+
+def test_state_is_left_for_a_replay_after_an_empty_batch(spark, tmp_path):
+    state = BatchState(f"{tmp_path}/state")
+    for batch_id in (0, 2):  # batch 1 had no rows
+        stored = state.store(spark.range(1).select(F.lit(batch_id).alias("b")), batch_id)
+        assert stored.first()["b"] == batch_id
+    assert BatchState(f"{tmp_path}/state").before(spark, 2).first()["b"] == 0
