@@ -126,7 +126,8 @@ def closing_times(df: DataFrame, *, event_ms: str, arrival: str, window_ms: int,
     return suffix.where(F.col("_t") == 1).select(window_of.alias("_window"), "closed_at")
 
 
-BROADCAST_WINDOWS = 4_000_000
+#: Rows that are broadcast, some 20 MB: every task that joins them holds them.
+BROADCAST_WINDOWS = 250_000
 
 
 def apply_closing(df: DataFrame, *, event_ms: str, arrival: str, window_ms: int,

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from spanfold.operators.lateness import apply_closing, with_watermark
@@ -34,3 +35,16 @@ def test_watermark_per_row(spark):
     got = sorted((r.arrival, r.v, r.watermark_ms) for r in out.collect())
     marks = {v: (None if wm is None else wm - T0_MS) for _, v, wm in got}
     assert marks == {1: None, 2: None, 4: 4999, 8: 4999, 16: 5000, 32: 5000, 0: 5000}
+
+
+@pytest.mark.parametrize("arrivals", [1000, 300_000])
+def test_many_arrival_times_are_not_held_by_every_task(spark, arrivals):
+    df = spark.range(arrivals).select(F.timestamp_millis("id").alias("arrival"), F.col("id").alias("event_ms"))
+    out = with_watermark(df, event_ms="event_ms", arrival="arrival")
+    assert out.where("watermark_ms = event_ms - 10001").count() == arrivals - 1
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = with_watermark(df, event_ms="event_ms", arrival="arrival")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert ("BroadcastHashJoin [arrival" in plan) == (arrivals == 1000)
