@@ -32,7 +32,7 @@ QUEUE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 START_OFFSETS = "start_offsets"
 #: Offsets of one stretch, whose ranges are joined in one task.
 STRETCH = 1 << 20
-#: Ranges that are broadcast, a few MB.
+#: Ranges or positions that are broadcast, a few MB.
 BROADCAST_RANGES = 100_000
 
 
@@ -84,6 +84,11 @@ def offset_ranges(read: DataFrame) -> DataFrame:
     return joined(joined(stretches, [*place, "_stretch"]), place).select(*place, "first_offset", "last_offset")
 
 
+def _sent_if_few(rows: DataFrame) -> DataFrame:
+    """Have ``rows`` sent to every task if they are few, so that what they are joined with is not shuffled."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_RANGES else rows
+
+
 class UnreadRecords:
     """The records of each micro-batch that the stream has not read before, one of each position."""
 
@@ -95,13 +100,13 @@ class UnreadRecords:
         spark = batch.sparkSession
         rows = batch.withColumn("_row", F.monotonically_increasing_id())
         copies = rows.groupBy(*QUEUE_KEY).agg(F.min("_row").alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
-        unread = rows.join(copies, QUEUE_KEY, "left").where("_first IS NULL OR _row = _first").drop("_first", "_row")
+        unread = rows.join(_sent_if_few(copies), QUEUE_KEY, "left").where("_first IS NULL OR _row = _first").drop("_first", "_row")
         before = self.state.before(spark, batch_id)
         if before is not None:
             read = before.withColumnsRenamed({"topic": "_topic", "kafka_partition": "_partition"})
             inside = ((F.col("topic") == F.col("_topic")) & (F.col("kafka_partition") == F.col("_partition"))
                       & F.col("kafka_offset").between(F.col("first_offset"), F.col("last_offset")))
-            unread = unread.join(F.broadcast(read) if before.count() <= BROADCAST_RANGES else read, inside, "left_anti")
+            unread = unread.join(_sent_if_few(read), inside, "left_anti")
         return unread.select(*batch.columns)
 
     def remember(self, batch: DataFrame, batch_id: int) -> None:

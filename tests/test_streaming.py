@@ -175,6 +175,23 @@ def test_unread_records_are_found_without_shuffling_payloads(spark, tmp_path):
     assert not any("value" in line for line in exchanges)
 
 
+def test_payloads_stay_in_place_however_large_the_batch(spark, tmp_path, capsys):
+    """Spark broadcasts nothing by itself here, as with a batch whose size it cannot tell to be small."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        unread = q.UnreadRecords(str(tmp_path))
+        unread.remember(_queue_rows(spark, [(0, i, "2024-03-04 10:00:00") for i in range(5)]), 0)
+        found = unread.of(_queue_rows(spark, [(0, i, "2024-03-04 10:00:00") for i in (3, 5, 5, 6)]), 1)
+        found.explain("formatted")
+        assert sorted(r.kafka_offset for r in found.collect()) == [5, 6]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffles = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in step]
+    assert shuffles
+    assert not any("value#" in step for step in shuffles)
+
+
 def test_batch_table_reopens_and_expires(spark, tmp_path):
     columns, location = (("timestamp", "timestamp_ntz"), ("service", "string"), ("count", "bigint")), f"{tmp_path}/t"
     batch_tables.ensure_batch_table(spark, "first_open", location, columns, by_day=True)
